@@ -100,7 +100,7 @@ def valid_iso_date(c: ColumnOrName) -> Column:
     """A 'yyyy-mm-dd' text as a date; NULL when it does not read as one."""
     c = _col(c)
     return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(c, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(c, "yyyy-MM-dd"))
 
 
 _XML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")]
