@@ -39,7 +39,8 @@ from areastat.sinks.store import TableStore
 from areastat.sources.catalog import catalog_flatten
 from areastat.sources.landed import Landed
 
-REPORT_SCHEMA = T.StructType.fromDDL("relation string, kind string, row_count bigint")
+REPORT_SCHEMA = schemas.struct_of(("relation", T.StringType()), ("kind", T.StringType()),
+                                  ("row_count", T.LongType()))
 MARTS_TABLE = "indicator_marts"
 
 

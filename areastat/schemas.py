@@ -9,20 +9,28 @@ from pyspark.sql import types as T
 S = T.StringType()
 L = T.LongType()
 
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+B = T.BooleanType()
+TS = T.TimestampNTZType()
 
-TABLE_SPECS = _struct(
-    "table_name string, stats_data_id string, area_level string, subject string, "
-    "merge_keys array<string>, incremental boolean, description string")
 
-STAT_FIELDS = _struct(
-    "main_category_code string, main_category string, sub_category_code string, sub_category string")
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A struct type from (name, type) pairs, built without a session."""
+    return T.StructType([T.StructField(n, t) for n, t in fields])
 
-CATALOG_PAGES = _struct("page_id bigint, fetched_at timestamp_ntz, body string")
 
-META_RESPONSES = _struct(
-    "response_id bigint, stats_data_id string, fetched_at timestamp_ntz, body string")
+def strings(*names: str) -> T.StructType:
+    """A struct of string fields."""
+    return struct_of(*[(n, S) for n in names])
+
+TABLE_SPECS = struct_of(
+    ("table_name", S), ("stats_data_id", S), ("area_level", S), ("subject", S),
+    ("merge_keys", T.ArrayType(S)), ("incremental", B), ("description", S))
+
+STAT_FIELDS = strings("main_category_code", "main_category", "sub_category_code", "sub_category")
+
+CATALOG_PAGES = struct_of(("page_id", L), ("fetched_at", TS), ("body", S))
+
+META_RESPONSES = struct_of(("response_id", L), ("stats_data_id", S), ("fetched_at", TS), ("body", S))
 
 META_ITEM_COLUMNS = ["stats_data_id", "class_id", "class_name", "class_description", "item_code",
                      "item_name", "level", "unit", "parent_code", "add_inf"]
@@ -32,19 +40,17 @@ META_KEY = ["stats_data_id", "class_id", "item_code"]
 OBSERVATION_COLUMNS = ["stats_data_id", "tab", "cat01", "area", "time", "unit", "value",
                        "tab_metadata", "cat01_metadata", "area_metadata", "time_metadata", "stat_inf"]
 OBSERVATION_CELLS = T.StructType(
-    [T.StructField(c, S) for c in OBSERVATION_COLUMNS]
-    + [T.StructField("landed_at", T.TimestampNTZType())])
+    [T.StructField(c, S) for c in OBSERVATION_COLUMNS] + [T.StructField("landed_at", TS)])
 OBSERVATION_KEY = ["stats_data_id", "tab", "cat01", "area", "time"]
 # Ranking of rows that share a key inside one landed batch: compared as text in
 # this order, NULL lowest, the greatest wins.
 OBSERVATION_TIEBREAK = ["value", "unit", "tab_metadata", "cat01_metadata", "area_metadata",
                         "time_metadata", "stat_inf"]
 
-DATA_RESPONSES = _struct(
-    "response_id bigint, stats_data_id string, fetched_at timestamp_ntz, "
-    "start_position bigint, body string")
+DATA_RESPONSES = struct_of(
+    ("response_id", L), ("stats_data_id", S), ("fetched_at", TS), ("start_position", L), ("body", S))
 
-BOUNDARY_FEATURES = _struct("feature_seq bigint, source_file string, gml string")
+BOUNDARY_FEATURES = struct_of(("feature_seq", L), ("source_file", S), ("gml", S))
 
 LANDED = {
     "table_specs": TABLE_SPECS,

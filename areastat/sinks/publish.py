@@ -10,8 +10,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from areastat.schemas import strings
 from areastat.sinks.store import TableStore
 
 VIEW = "view"
@@ -93,6 +93,4 @@ def documentation(published: dict[str, tuple[DataFrame, RelationDoc]]) -> list[t
     return rows
 
 
-DOC_SCHEMA = T.StructType.fromDDL(
-    "relation string, kind string, description string, column_name string, column_title string, "
-    "data_type string")
+DOC_SCHEMA = strings("relation", "kind", "description", "column_name", "column_title", "data_type")

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MEMBER_SCHEMA = T.StructType.fromDDL("archive string, member string, content string")
+from areastat.schemas import strings
+
+MEMBER_SCHEMA = strings("archive", "member", "content")
 _FEATURE_MEMBER = "<(?:[A-Za-z_][\\w.-]*:)?featureMember[\\s>]"
 
 

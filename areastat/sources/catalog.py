@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from areastat.functions import one_or_many
+from areastat.schemas import strings
 
 ACCEPTED_CATALOG_STATUSES = (0, 2)
 
-_ENVELOPE = T.StructType.fromDDL(
+_ENVELOPE = (
     "GET_STATS_LIST struct<RESULT: struct<STATUS: string, ERROR_MSG: string>, "
     "DATALIST_INF: struct<TABLE_INF: string>>")
 
 
 def _coded(name: str) -> T.StructField:
-    return T.StructField(name, T.StructType.fromDDL("`@code` string, `$` string"))
+    return T.StructField(name, strings("@code", "$"))
 
 
 # One TABLE_INF entry. Member order is the order of the flattened columns.
@@ -25,14 +26,13 @@ CATALOG_ENTRY = T.StructType([
     _coded("STAT_NAME"),
     _coded("GOV_ORG"),
     T.StructField("STATISTICS_NAME", T.StringType()),
-    T.StructField("STATISTICS_NAME_SPEC", T.StructType.fromDDL(
-        "TABULATION_CATEGORY string, TABULATION_SUB_CATEGORY1 string, "
-        "TABULATION_SUB_CATEGORY2 string, TABULATION_SUB_CATEGORY3 string, "
-        "TABULATION_SUB_CATEGORY4 string, TABULATION_SUB_CATEGORY5 string")),
+    T.StructField("STATISTICS_NAME_SPEC", strings(
+        "TABULATION_CATEGORY", "TABULATION_SUB_CATEGORY1", "TABULATION_SUB_CATEGORY2",
+        "TABULATION_SUB_CATEGORY3", "TABULATION_SUB_CATEGORY4", "TABULATION_SUB_CATEGORY5")),
     T.StructField("TITLE", T.StringType()),
-    T.StructField("TITLE_SPEC", T.StructType.fromDDL(
-        "TABLE_CATEGORY string, TABLE_NAME string, TABLE_EXPLANATION string, "
-        "TABLE_SUB_CATEGORY1 string, TABLE_SUB_CATEGORY2 string, TABLE_SUB_CATEGORY3 string")),
+    T.StructField("TITLE_SPEC", strings(
+        "TABLE_CATEGORY", "TABLE_NAME", "TABLE_EXPLANATION", "TABLE_SUB_CATEGORY1",
+        "TABLE_SUB_CATEGORY2", "TABLE_SUB_CATEGORY3")),
     _coded("MAIN_CATEGORY"),
     _coded("SUB_CATEGORY"),
     T.StructField("CYCLE", T.StringType()),
@@ -46,7 +46,7 @@ CATALOG_ENTRY = T.StructType([
 
 # Members that arrive either as plain text or as an object; text fills the
 # column of the member itself, an object fills its flattened children.
-TEXT_OR_OBJECT = {"TITLE": T.StructType.fromDDL("`$` string, `@no` string")}
+TEXT_OR_OBJECT = {"TITLE": strings("$", "@no")}
 
 INTEGER_MEMBERS = {"small_area", "overall_total_number"}
 

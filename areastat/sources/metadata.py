@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from areastat.functions import attribute_default, one_or_many
 
-_STATUS = T.StructType.fromDDL("GET_META_INFO struct<RESULT: struct<STATUS: bigint>>")
-_ENVELOPE = T.StructType.fromDDL(
+_STATUS = "GET_META_INFO struct<RESULT: struct<STATUS: bigint>>"
+_ENVELOPE = (
     "GET_META_INFO struct<RESULT: struct<STATUS: bigint>, "
     "METADATA_INF: struct<CLASS_INF: struct<CLASS_OBJ: string>>>")
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
