@@ -54,8 +54,9 @@ def axis_name_lists(items: DataFrame) -> DataFrame:
     """Per table, names of its non-region, non-period axes ordered by axis id.
 
     Each name appears once, at its smallest class_id (compared as text, so
-    'cat01' < 'cat02' < 'tab'); a NULL name is one name. The per-table list
-    is bounded by the number of axes of a table.
+    'cat01' < 'cat02' < 'tab'); a NULL name is one name. Names sharing an
+    axis id follow in name order, NULL first. The per-table list is bounded
+    by the number of axes of a table.
     """
     axes = (items.where(~F.col("class_id").isin(*STRUCTURAL_AXES))
             .groupBy("stats_data_id", "class_name")

@@ -123,3 +123,49 @@ def table_axis_profile_job(spark: SparkSession, base: str) -> DataFrame:
 
 def item_hierarchy_paths_job(spark: SparkSession, base: str) -> DataFrame:
     return item_paths(Landed(spark, base).meta_items)
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names),
+# used by the tests to check the Spark plans.
+
+# Shape of each table's loaded axis metadata.
+TABLE_AXIS_PROFILE_SQL = """
+SELECT stats_data_id,
+       count(DISTINCT class_id) AS axes,
+       count(*) AS items,
+       count(*) FILTER (WHERE class_id NOT IN ('tab', 'area', 'time')) AS classification_items,
+       bool_or(class_id = 'area') AS has_area,
+       bool_or(class_id = 'time') AS has_time,
+       max(CASE WHEN regexp_full_match(level, '[0-9]+') THEN try_cast(level AS INTEGER) END)
+           AS max_level
+FROM meta_items GROUP BY stats_data_id
+"""
+
+# Root, depth and path of every item, walking parent codes upwards; a walk
+# that revisits an item is a cycle.
+ITEM_PATHS_SQL = """
+WITH RECURSIVE items AS (
+    SELECT DISTINCT stats_data_id, class_id, item_code, parent_code FROM meta_items
+), walk AS (
+    SELECT stats_data_id, class_id, item_code, item_code AS cur, parent_code AS parent,
+           0 AS depth, item_code AS path, [item_code] AS seen, false AS cycle
+    FROM items
+    UNION ALL
+    SELECT w.stats_data_id, w.class_id, w.item_code, p.item_code, p.parent_code, w.depth + 1,
+           p.item_code || '/' || w.path, list_append(w.seen, p.item_code),
+           list_contains(w.seen, p.item_code)
+    FROM walk w JOIN items p
+      ON p.stats_data_id = w.stats_data_id AND p.class_id = w.class_id AND p.item_code = w.parent
+    WHERE coalesce(w.parent, '') <> '' AND NOT w.cycle
+), deepest AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY stats_data_id, class_id, item_code ORDER BY depth DESC) AS rk
+    FROM walk
+)
+SELECT stats_data_id, class_id, item_code,
+       CASE WHEN cycle THEN NULL ELSE cur END AS root_code,
+       CASE WHEN cycle THEN NULL ELSE depth END AS depth,
+       CASE WHEN cycle THEN NULL ELSE path END AS path,
+       cycle OR coalesce(parent, '') <> '' AS broken
+FROM deepest WHERE rk = 1
+"""

@@ -221,3 +221,84 @@ def unit_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_observation_codes_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.orphan_codes(loaded_observations(spark, base), item_catalog_frame(spark, base))
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names) of
+# the loads above, used by the tests to check the Spark plans.
+
+# The configured tables after every landed batch: per table, batch marks are
+# the running maximum of earlier batch maxima (merged tables) or follow the
+# replace recursion (tables replaced by each batch).
+LOADED_OBSERVATIONS_SQL = """
+WITH RECURSIVE specs AS (
+    SELECT stats_data_id, incremental, coalesce(len(merge_keys), 0) > 0 AS merged
+    FROM table_specs
+), cells AS (
+    SELECT c.*, s.incremental, s.merged
+    FROM observation_cells c JOIN specs s USING (stats_data_id)
+), batches AS (
+    SELECT stats_data_id, landed_at, any_value(merged) AS merged, max(time) AS batch_max,
+           row_number() OVER (PARTITION BY stats_data_id ORDER BY landed_at) AS n,
+           count(*) OVER (PARTITION BY stats_data_id) AS batch_count
+    FROM cells GROUP BY stats_data_id, landed_at
+), merged_marks AS (
+    SELECT stats_data_id, landed_at, n, batch_count,
+           greatest('0000000000', coalesce(max(batch_max) OVER (
+               PARTITION BY stats_data_id ORDER BY landed_at
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '0000000000')) AS mark
+    FROM batches WHERE merged
+), replace_steps(stats_data_id, n, mark) AS (
+    SELECT stats_data_id, 1, '0000000000' FROM batches WHERE NOT merged AND n = 1
+    UNION ALL
+    SELECT b.stats_data_id, r.n + 1,
+           CASE WHEN b.batch_max >= r.mark THEN b.batch_max ELSE '0000000000' END
+    FROM replace_steps r JOIN batches b ON b.stats_data_id = r.stats_data_id AND b.n = r.n
+    WHERE r.n < b.batch_count
+), marks AS (
+    SELECT stats_data_id, landed_at, n, batch_count, mark FROM merged_marks
+    UNION ALL
+    SELECT b.stats_data_id, b.landed_at, b.n, b.batch_count, r.mark
+    FROM replace_steps r JOIN batches b USING (stats_data_id, n)
+), kept AS (
+    SELECT c.* FROM cells c JOIN marks m USING (stats_data_id, landed_at)
+    WHERE (NOT c.incremental OR c.time >= m.mark) AND (c.merged OR m.n = m.batch_count)
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY stats_data_id, tab, cat01, area, time
+        ORDER BY landed_at DESC, value DESC NULLS LAST, unit DESC NULLS LAST,
+                 tab_metadata DESC NULLS LAST, cat01_metadata DESC NULLS LAST,
+                 area_metadata DESC NULLS LAST, time_metadata DESC NULLS LAST,
+                 stat_inf DESC NULLS LAST) AS rk
+    FROM kept
+)
+SELECT stats_data_id, tab, cat01, area, time, unit, value, tab_metadata, cat01_metadata,
+       area_metadata, time_metadata, stat_inf, landed_at
+FROM ranked WHERE rk = 1
+"""
+
+# Every landed batch merged by key without a period cursor.
+ALL_BATCHES_MERGED_SQL = """
+WITH ranked AS (
+    SELECT c.*, row_number() OVER (
+        PARTITION BY stats_data_id, tab, cat01, area, time
+        ORDER BY landed_at DESC, value DESC NULLS LAST, unit DESC NULLS LAST,
+                 tab_metadata DESC NULLS LAST, cat01_metadata DESC NULLS LAST,
+                 area_metadata DESC NULLS LAST, time_metadata DESC NULLS LAST,
+                 stat_inf DESC NULLS LAST) AS rk
+    FROM observation_cells c WHERE stats_data_id IN (SELECT stats_data_id FROM table_specs)
+)
+SELECT stats_data_id, tab, cat01, area, time, unit, value, tab_metadata, cat01_metadata,
+       area_metadata, time_metadata, stat_inf, landed_at
+FROM ranked WHERE rk = 1
+"""
+
+# Per configured table, the rows of its latest landed batch exactly as landed.
+LATEST_BATCH_SQL = """
+SELECT c.stats_data_id, c.tab, c.cat01, c.area, c.time, c.unit, c.value, c.tab_metadata,
+       c.cat01_metadata, c.area_metadata, c.time_metadata, c.stat_inf, c.landed_at
+FROM observation_cells c
+JOIN (SELECT stats_data_id, max(landed_at) AS landed_at FROM observation_cells
+      WHERE stats_data_id IN (SELECT stats_data_id FROM table_specs)
+      GROUP BY stats_data_id) latest
+  ON c.stats_data_id = latest.stats_data_id AND c.landed_at = latest.landed_at
+"""
