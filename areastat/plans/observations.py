@@ -302,3 +302,63 @@ JOIN (SELECT stats_data_id, max(landed_at) AS landed_at FROM observation_cells
       GROUP BY stats_data_id) latest
   ON c.stats_data_id = latest.stats_data_id AND c.landed_at = latest.landed_at
 """
+
+# A reported value as a double: the text without surrounding white space when it
+# is an ASCII decimal number (single underscores allowed between digits).
+_SQL_NUMBER = r"\s*[+-]?(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?\s*"
+_SQL_VALUE = (f"CASE WHEN regexp_full_match(value, '{_SQL_NUMBER}') THEN TRY_CAST(replace("
+              r"regexp_replace(value, '^\s+|\s+$', '', 'g'), '_', '') AS DOUBLE) END")
+
+
+def _sql_label(column: str) -> str:
+    return f"CASE WHEN json_valid({column}) THEN json_extract_string({column}, '$.name') END"
+
+
+# Loaded cells staged: axis labels decoded, year read from the period label,
+# value typed.
+STAGED_OBSERVATIONS_SQL = f"""
+WITH loaded AS ({LOADED_OBSERVATIONS_SQL}), labelled AS (
+    SELECT *, {_sql_label("time_metadata")} AS time_name FROM loaded
+)
+SELECT stats_data_id, tab, cat01, {_sql_label("cat01_metadata")} AS item_name, area,
+       {_sql_label("area_metadata")} AS area_name, time, time_name,
+       TRY_CAST(nullif(regexp_extract(time_name, '([0-9]{{4}})', 1), '') AS INTEGER) AS year,
+       unit, {_SQL_VALUE} AS value
+FROM labelled
+"""
+
+# Per series, the row of the greatest period with a numeric value.
+LATEST_VALUES_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL}), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY stats_data_id, tab, cat01, area
+                                 ORDER BY time DESC) AS rk
+    FROM staged WHERE value IS NOT NULL
+)
+SELECT stats_data_id, tab, cat01, area, time, time_name, year, value FROM ranked WHERE rk = 1
+"""
+
+# Top five prefectures by value per table, measure, indicator and period.
+TOP_PREFECTURES_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL}), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY stats_data_id, tab, cat01, time
+                                 ORDER BY value DESC, area ASC) AS rank
+    FROM staged
+    WHERE value IS NOT NULL AND area LIKE '%000' AND area <> '00000'
+      AND stats_data_id IN (SELECT stats_data_id FROM table_specs WHERE area_level = 'prefecture')
+)
+SELECT stats_data_id, tab, cat01, time, rank, area, area_name, value FROM ranked WHERE rank <= 5
+"""
+
+# Loaded value texts that do not read as numbers, per table and exact text.
+UNPARSED_VALUES_SQL = f"""
+WITH loaded AS ({LOADED_OBSERVATIONS_SQL})
+SELECT stats_data_id, value AS raw_value, count(*) AS cells
+FROM loaded WHERE ({_SQL_VALUE}) IS NULL GROUP BY stats_data_id, value
+"""
+
+# Period labels without a readable year, per table and period.
+UNREADABLE_YEARS_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL})
+SELECT stats_data_id, time, time_name, count(*) AS cells
+FROM staged WHERE year IS NULL GROUP BY stats_data_id, time, time_name
+"""

@@ -23,6 +23,15 @@ CASES = {
                                observations.ALL_BATCHES_MERGED_SQL),
     "observation_replace_load": (observations.observation_replace_load_job,
                                  observations.LATEST_BATCH_SQL),
+    "stage_observations": (observations.stage_observations_job,
+                           observations.STAGED_OBSERVATIONS_SQL),
+    "indicator_latest_value": (observations.indicator_latest_value_job,
+                               observations.LATEST_VALUES_SQL),
+    "prefecture_rank_topk": (observations.prefecture_rank_topk_job,
+                             observations.TOP_PREFECTURES_SQL),
+    "unparsed_value_audit": (observations.unparsed_value_audit_job,
+                             observations.UNPARSED_VALUES_SQL),
+    "year_label_audit": (observations.year_label_audit_job, observations.UNREADABLE_YEARS_SQL),
     "table_axis_profile": (metadata.table_axis_profile_job, metadata.TABLE_AXIS_PROFILE_SQL),
     "item_hierarchy_paths": (metadata.item_hierarchy_paths_job, metadata.ITEM_PATHS_SQL),
     "axis_name_lists": (catalog.axis_name_lists_job, catalog.AXIS_NAME_LISTS_SQL),
