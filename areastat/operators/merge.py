@@ -7,22 +7,23 @@ one by one, the result is computed in one plan:
   greatest time in the table before it. Kept rows are never deleted and the
   greatest time of a batch is kept whenever any of its rows is, so the mark
   equals the running maximum of the earlier batches' greatest times (and of
-  the table's greatest time before the load), floored at '0000000000'. It is
-  a window over a per-batch summary that has one row per batch, not per cell.
+  the table's greatest time before the load), floored at '0000000000'. A
+  table replaced by each batch follows a short recurrence instead. Both are
+  one fold over a per-batch summary (one row per batch, not per cell), which
+  is materialized once and broadcast under a checked size.
 * The winner of each key is then the kept row of the latest batch, ranked
   inside a batch by the tie-break columns: one hash-partitioned aggregation
   with map-side pre-aggregation, so replayed rows collapse before the shuffle.
-* A table replaced by each batch needs the mark of its last batch only; that
-  recurrence runs over the per-table list of batch summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from areastat import schemas
+from areastat.session import shared_folder
 
 INITIAL_MARK = "0000000000"
 
@@ -74,54 +75,62 @@ def _configured(cells: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def _batch_marks(cells: DataFrame, start_marks: DataFrame | None) -> DataFrame:
-    """Per (table, landed batch): the period mark in force before the batch."""
-    batches = cells.groupBy("stats_data_id", "landed_at", "incremental", "merged").agg(
+    """Per (table, landed batch): the period mark in force before the batch
+    and whether it is the table's last batch.
+
+    One scan of three columns gives a summary row per batch; each table's
+    summaries, in landing order, are folded once. A table merged by key
+    keeps every row it takes in, so its mark is the running maximum of the
+    earlier batches' greatest periods. A table replaced by each batch holds
+    only that batch's kept rows afterwards, so its next mark is the batch's
+    greatest period when that was kept and the initial mark otherwise. The
+    per-table list holds one entry per landed batch of the load, never cells.
+    """
+    summary = schemas.struct_of(("landed_at", schemas.TS), ("batch_max", schemas.S),
+                                ("mark", schemas.S))
+    batches = cells.groupBy("stats_data_id", "merged", "landed_at").agg(
         F.max("time").alias("batch_max"))
+    per_table = batches.groupBy("stats_data_id", "merged").agg(
+        F.array_sort(F.collect_list(F.struct("landed_at", "batch_max"))).alias("bs"))
     if start_marks is not None:
-        batches = batches.join(start_marks, "stats_data_id", "left")
+        per_table = per_table.join(start_marks, "stats_data_id", "left")
     else:
-        batches = batches.withColumn("start_mark", F.lit(None).cast("string"))
+        per_table = per_table.withColumn("start_mark", F.lit(None).cast("string"))
     floor = F.greatest(F.lit(INITIAL_MARK), F.coalesce("start_mark", F.lit(INITIAL_MARK)))
-    earlier = Window.partitionBy("stats_data_id").orderBy("landed_at").rowsBetween(
-        Window.unboundedPreceding, -1)
-    merged_mark = F.greatest(floor, F.coalesce(F.max("batch_max").over(earlier), F.lit(INITIAL_MARK)))
-    merged = batches.where("merged").withColumn("mark", merged_mark)
-    replaced = _replace_marks(batches.where(~F.col("merged")))
-    cols = ["stats_data_id", "landed_at", "incremental", "merged", "mark", "last_batch"]
-    last = Window.partitionBy("stats_data_id")
-    merged = merged.withColumn("last_batch", F.col("landed_at") == F.max("landed_at").over(last))
-    return merged.select(cols).unionByName(replaced.select(cols))
-
-
-def _replace_marks(batches: DataFrame) -> DataFrame:
-    """Marks of tables replaced by each batch.
-
-    After a batch the table holds only its kept rows, so the next mark is the
-    batch's greatest time when it was kept and the initial mark otherwise.
-    The recurrence folds over the table's batch summaries in landing order.
-    """
-    summary = T.StructType.fromDDL("landed_at timestamp_ntz, batch_max string, mark string")
-    per_table = batches.groupBy("stats_data_id", "incremental", "merged").agg(
-        F.array_sort(F.collect_list(F.struct("landed_at", "batch_max"))).alias("bs"),
-        F.first(F.coalesce("start_mark", F.lit(INITIAL_MARK))).alias("start"))
-    folded = F.aggregate(
-        "bs",
-        F.struct(F.greatest(F.lit(INITIAL_MARK), F.col("start")).alias("m"),
-                 F.array().cast(T.ArrayType(summary)).alias("out")),
-        lambda acc, b: F.struct(
-            F.when(b.getField("batch_max") >= acc.getField("m"), b.getField("batch_max"))
-            .otherwise(F.lit(INITIAL_MARK)).alias("m"),
+
+    def step(acc: Column, b: Column) -> Column:
+        m, top = acc.getField("m"), b.getField("batch_max")
+        replaced_next = F.when(top >= m, top).otherwise(F.lit(INITIAL_MARK))
+        return F.struct(
+            F.when(F.col("merged"), F.greatest(m, top)).otherwise(replaced_next).alias("m"),
             F.array_append(acc.getField("out"), F.struct(
-                b.getField("landed_at").alias("landed_at"), b.getField("batch_max").alias("batch_max"),
-                acc.getField("m").alias("mark"))).alias("out")))
-    exploded = per_table.select("stats_data_id", "incremental", "merged",
-                                F.explode(folded.getField("out")).alias("b"),
-                                F.array_max(F.transform("bs", lambda x: x.getField("landed_at")))
-                                .alias("last_at"))
-    return exploded.select("stats_data_id", "incremental", "merged", "b.landed_at", "b.mark",
+                b.getField("landed_at").alias("landed_at"), top.alias("batch_max"),
+                m.alias("mark"))).alias("out"))
+
+    folded = F.aggregate(
+        "bs", F.struct(floor.alias("m"), F.array().cast(T.ArrayType(summary)).alias("out")), step)
+    exploded = per_table.select(
+        "stats_data_id", F.explode(folded.getField("out")).alias("b"),
+        F.array_max(F.transform("bs", lambda x: x.getField("landed_at"))).alias("last_at"))
+    return exploded.select("stats_data_id", "b.landed_at", "b.mark",
                            (F.col("b.landed_at") == F.col("last_at")).alias("last_batch"))
 
 
+# Batch marks are joined to the cells by broadcast up to this many rows (one
+# row per table and landed batch, about 60 bytes each); above it the join
+# shuffles both sides.
+MAX_BROADCAST_BATCHES = 500_000
+
+
+def _marks_side(marks: DataFrame) -> DataFrame:
+    """Materialize the batch marks once in the shared folder and broadcast
+    them when their checked size allows, so the cells are never shuffled
+    just to meet them."""
+    shared_folder(marks.sparkSession)
+    marks = marks.checkpoint(eager=True)
+    return F.broadcast(marks) if marks.count() <= MAX_BROADCAST_BATCHES else marks
+
+
 def apply_landed_batches(cells: DataFrame, specs: DataFrame,
                          target: DataFrame | None = None) -> DataFrame:
     """Apply landed observation batches to the configured tables.
@@ -144,8 +153,8 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame,
     start = None
     if target is not None:
         start = target.groupBy("stats_data_id").agg(F.max("time").alias("start_mark"))
-    marks = _batch_marks(configured, start)
-    joined = configured.join(marks.drop("incremental", "merged"), ["stats_data_id", "landed_at"])
+    marks = _marks_side(_batch_marks(configured, start))
+    joined = configured.join(marks, ["stats_data_id", "landed_at"])
     kept = joined.where(~F.col("incremental") | (F.col("time") >= F.col("mark")))
     kept = kept.where(F.col("merged") | F.col("last_batch"))
     winners = pick_latest(kept.select(cols), schemas.OBSERVATION_KEY,
