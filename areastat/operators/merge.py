@@ -10,7 +10,7 @@ one by one, the result is computed in one plan:
   the table's greatest time before the load), floored at '0000000000'. A
   table replaced by each batch follows a short recurrence instead. Both are
   one fold over a per-batch summary (one row per batch, not per cell), which
-  is materialized once and broadcast under a checked size.
+  is computed once and broadcast under a checked size.
 * The winner of each key is then the kept row of the latest batch, ranked
   inside a batch by the tie-break columns: one hash-partitioned aggregation
   with map-side pre-aggregation, so replayed rows collapse before the shuffle.
@@ -18,12 +18,12 @@ one by one, the result is computed in one plan:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from areastat import schemas
-from areastat.session import shared_folder
 
 INITIAL_MARK = "0000000000"
 
@@ -123,11 +123,13 @@ MAX_BROADCAST_BATCHES = 500_000
 
 
 def _marks_side(marks: DataFrame) -> DataFrame:
-    """Materialize the batch marks once in the shared folder and broadcast
-    them when their checked size allows, so the cells are never shuffled
-    just to meet them."""
-    shared_folder(marks.sparkSession)
-    marks = marks.checkpoint(eager=True)
+    """Compute the batch marks once and broadcast them when their checked
+    size allows, so the cells are never shuffled just to meet them.
+
+    The summary is persisted rather than checkpointed: it is small, and a
+    lost block is rebuilt from its short lineage.
+    """
+    marks = marks.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(marks) if marks.count() <= MAX_BROADCAST_BATCHES else marks
 
 

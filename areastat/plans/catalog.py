@@ -126,3 +126,101 @@ WITH axes AS (
 SELECT stats_data_id, list(class_name ORDER BY class_id, class_name NULLS FIRST) AS class_names
 FROM axes GROUP BY stats_data_id
 """
+
+
+def _sql_text(path: str) -> str:
+    return f"json_extract_string(e, '$.{path}')"
+
+
+# Flattened catalog columns and the JSON path each is read from, in order.
+_FLAT_SQL_COLUMNS = [
+    ("aid", '"@id"'), ("stat_name__acode", 'STAT_NAME."@code"'), ("stat_name__x", 'STAT_NAME."$"'),
+    ("gov_org__acode", 'GOV_ORG."@code"'), ("gov_org__x", 'GOV_ORG."$"'),
+    ("statistics_name", "STATISTICS_NAME"),
+    ("statistics_name_spec__tabulation_category", "STATISTICS_NAME_SPEC.TABULATION_CATEGORY"),
+] + [(f"statistics_name_spec__tabulation_sub_category{i}",
+      f"STATISTICS_NAME_SPEC.TABULATION_SUB_CATEGORY{i}") for i in range(1, 6)]
+_FLAT_SQL_TAIL = [
+    ("title_spec__table_category", "TITLE_SPEC.TABLE_CATEGORY"),
+    ("title_spec__table_name", "TITLE_SPEC.TABLE_NAME"),
+    ("title_spec__table_explanation", "TITLE_SPEC.TABLE_EXPLANATION"),
+] + [(f"title_spec__table_sub_category{i}", f"TITLE_SPEC.TABLE_SUB_CATEGORY{i}")
+     for i in range(1, 4)] + [
+    ("main_category__acode", 'MAIN_CATEGORY."@code"'), ("main_category__x", 'MAIN_CATEGORY."$"'),
+    ("sub_category__acode", 'SUB_CATEGORY."@code"'), ("sub_category__x", 'SUB_CATEGORY."$"'),
+    ("cycle", "CYCLE"), ("survey_date", "SURVEY_DATE"), ("open_date", "OPEN_DATE"),
+    ("updated_date", "UPDATED_DATE"),
+]
+
+# One flat row per TABLE_INF entry of the landed pages; a lone entry object is
+# one entry, and TITLE is either plain text or a {$, @no} object.
+CATALOG_FLAT_SQL = (
+    "WITH pages AS (\n"
+    "    SELECT page_id, json_extract(body, '$.GET_STATS_LIST.DATALIST_INF.TABLE_INF') AS ti\n"
+    "    FROM catalog_pages\n"
+    "), entries AS (\n"
+    "    SELECT page_id, unnest(CASE WHEN json_type(ti) = 'ARRAY' THEN json_extract(ti, '$[*]')\n"
+    "                                WHEN json_type(ti) = 'OBJECT' THEN [ti] ELSE [] END) AS e\n"
+    "    FROM pages\n"
+    ")\nSELECT page_id,\n"
+    + "".join(f"    {_sql_text(p)} AS {c},\n" for c, p in _FLAT_SQL_COLUMNS)
+    + "    CASE WHEN json_type(e, '$.TITLE') = 'VARCHAR' THEN json_extract_string(e, '$.TITLE') END"
+    " AS title,\n"
+    "    CASE WHEN json_type(e, '$.TITLE') = 'OBJECT' THEN json_extract_string(e, '$.TITLE.\"$\"')"
+    " END AS title__x,\n"
+    "    CASE WHEN json_type(e, '$.TITLE') = 'OBJECT' THEN json_extract_string(e, '$.TITLE.\"@no\"')"
+    " END AS title__ano,\n"
+    + "".join(f"    {_sql_text(p)} AS {c},\n" for c, p in _FLAT_SQL_TAIL)
+    + "    TRY_CAST(json_extract_string(e, '$.SMALL_AREA') AS BIGINT) AS small_area,\n"
+    "    json_extract_string(e, '$.COLLECT_AREA') AS collect_area,\n"
+    "    TRY_CAST(json_extract_string(e, '$.OVERALL_TOTAL_NUMBER') AS BIGINT) AS overall_total_number\n"
+    "FROM entries\n")
+
+
+def _sql_breadcrumb(*columns: str) -> str:
+    parts = ", ".join(f"nullif({c}, '')" for c in columns)
+    return f"concat_ws(' > ', {parts})"
+
+
+# Flattened rows named and cleaned: sub-category breadcrumbs, best title.
+STAGED_CATALOG_SQL = f"""
+WITH flat AS ({CATALOG_FLAT_SQL})
+SELECT aid AS id, stat_name__acode AS stat_code, stat_name__x AS stat_name,
+       gov_org__acode AS gov_org_code, gov_org__x AS gov_org_name, statistics_name,
+       statistics_name_spec__tabulation_category AS tabulation_category,
+       {_sql_breadcrumb(*[f"statistics_name_spec__tabulation_sub_category{i}" for i in range(1, 6)])}
+           AS tabulation_sub_category,
+       coalesce(nullif(title, ''), title__x, title_spec__table_name) AS title,
+       title__ano AS table_number, title_spec__table_category AS table_category,
+       title_spec__table_name AS table_name, title_spec__table_explanation AS table_explanation,
+       {_sql_breadcrumb(*[f"title_spec__table_sub_category{i}" for i in range(1, 4)])}
+           AS table_sub_category,
+       main_category__acode AS main_category_code, main_category__x AS main_category,
+       sub_category__acode AS sub_category_code, sub_category__x AS sub_category,
+       cycle, survey_date, open_date, updated_date, small_area, collect_area, overall_total_number
+FROM flat
+"""
+
+# Distinct tables and entries per category code and name pair.
+CATEGORY_COUNTS_SQL = f"""
+WITH staged AS ({STAGED_CATALOG_SQL})
+SELECT main_category_code, main_category, sub_category_code, sub_category,
+       count(DISTINCT id) AS tables, count(*) AS entries
+FROM staged GROUP BY main_category_code, main_category, sub_category_code, sub_category
+"""
+
+# Distinct tables per month of last update; unreadable dates form the NULL month.
+UPDATE_HISTOGRAM_SQL = f"""
+WITH staged AS ({STAGED_CATALOG_SQL})
+SELECT CASE WHEN regexp_full_match(updated_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND try_strptime(updated_date, '%Y-%m-%d') IS NOT NULL
+            THEN substr(updated_date, 1, 7) END AS month,
+       count(DISTINCT id) AS tables
+FROM staged GROUP BY 1
+"""
+
+# Unique ids of the whole catalog.
+DISTINCT_IDS_SQL = f"""
+WITH flat AS ({CATALOG_FLAT_SQL})
+SELECT DISTINCT aid AS id FROM flat
+"""
