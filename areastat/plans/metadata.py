@@ -169,3 +169,66 @@ SELECT stats_data_id, class_id, item_code,
        cycle OR coalesce(parent, '') <> '' AS broken
 FROM deepest WHERE rk = 1
 """
+
+
+def _sql_attr(obj: str, name: str) -> str:
+    return f"json_extract_string({obj}, '$.\"{name}\"')"
+
+
+def _sql_optional(obj: str, name: str) -> str:
+    """An optional attribute: '' when absent, NULL when JSON null."""
+    return f"CASE WHEN json_exists({obj}, '$.\"{name}\"') THEN {_sql_attr(obj, name)} ELSE '' END"
+
+
+def _sql_elements(value: str) -> str:
+    """Elements of a JSON array; a lone object is one element."""
+    return (f"unnest(CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') "
+            f"WHEN json_type({value}) = 'OBJECT' THEN [{value}] ELSE [] END)")
+
+
+# One row per (response, axis, item) of the OK metadata responses.
+METADATA_ITEMS_SQL = f"""
+WITH ok AS (
+    SELECT response_id, fetched_at, stats_data_id, body::JSON AS j FROM meta_responses
+    WHERE json_valid(body)
+      AND json_type(body, '$.GET_META_INFO.RESULT.STATUS') IN ('UBIGINT', 'BIGINT')
+      AND json_extract(body, '$.GET_META_INFO.RESULT.STATUS')::BIGINT = 0
+), axes AS (
+    SELECT response_id, fetched_at, stats_data_id,
+           {_sql_elements("json_extract(j, '$.GET_META_INFO.METADATA_INF.CLASS_INF.CLASS_OBJ')")}
+               AS axis
+    FROM ok
+), items AS (
+    SELECT *, {_sql_elements("json_extract(axis, '$.CLASS')")} AS item FROM axes
+)
+SELECT response_id, fetched_at, stats_data_id,
+       {_sql_attr("axis", "@id")} AS class_id, {_sql_attr("axis", "@name")} AS class_name,
+       {_sql_optional("axis", "@description")} AS class_description,
+       {_sql_attr("item", "@code")} AS item_code, {_sql_attr("item", "@name")} AS item_name,
+       {_sql_optional("item", "@level")} AS level, {_sql_optional("item", "@unit")} AS unit,
+       {_sql_optional("item", "@parentCode")} AS parent_code,
+       {_sql_optional("item", "@addInf")} AS add_inf
+FROM items
+"""
+
+# The loaded metadata upserted with the winning parsed row of every key.
+METADATA_MERGED_SQL = f"""
+WITH parsed AS ({METADATA_ITEMS_SQL}), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY stats_data_id, class_id, item_code
+        ORDER BY fetched_at DESC, response_id DESC, class_name DESC NULLS LAST,
+                 class_description DESC NULLS LAST, item_name DESC NULLS LAST,
+                 level DESC NULLS LAST, unit DESC NULLS LAST, parent_code DESC NULLS LAST,
+                 add_inf DESC NULLS LAST) AS rk
+    FROM parsed
+), winners AS (
+    SELECT stats_data_id, class_id, class_name, class_description, item_code, item_name,
+           level, unit, parent_code, add_inf
+    FROM ranked WHERE rk = 1
+)
+SELECT t.stats_data_id, t.class_id, t.class_name, t.class_description, t.item_code,
+       t.item_name, t.level, t.unit, t.parent_code, t.add_inf
+FROM meta_items t ANTI JOIN winners w USING (stats_data_id, class_id, item_code)
+UNION ALL
+SELECT * FROM winners
+"""

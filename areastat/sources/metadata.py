@@ -32,10 +32,11 @@ def metadata_ingest(responses: DataFrame) -> DataFrame:
     missing @id, @name or @code fails the job. Optional attributes are ''
     when absent and NULL when JSON null.
     """
-    ok = metadata_status_filter(responses)
-    parsed = ok.select(
+    # Each body is parsed once; the status filter reads the parsed envelope.
+    parsed = responses.select(
         "response_id", "fetched_at", "stats_data_id",
         F.from_json("body", _ENVELOPE).alias("_env"))
+    parsed = parsed.where(F.col("_env.GET_META_INFO.RESULT.STATUS") == OK_STATUS)
     axes = parsed.select(
         "response_id", "fetched_at", "stats_data_id",
         F.explode(F.from_json(one_or_many(

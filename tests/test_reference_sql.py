@@ -32,6 +32,8 @@ CASES = {
     "unparsed_value_audit": (observations.unparsed_value_audit_job,
                              observations.UNPARSED_VALUES_SQL),
     "year_label_audit": (observations.year_label_audit_job, observations.UNREADABLE_YEARS_SQL),
+    "metadata_ingest": (metadata.metadata_ingest_job, metadata.METADATA_ITEMS_SQL),
+    "metadata_merge": (metadata.metadata_merge_job, metadata.METADATA_MERGED_SQL),
     "table_axis_profile": (metadata.table_axis_profile_job, metadata.TABLE_AXIS_PROFILE_SQL),
     "item_hierarchy_paths": (metadata.item_hierarchy_paths_job, metadata.ITEM_PATHS_SQL),
     "axis_name_lists": (catalog.axis_name_lists_job, catalog.AXIS_NAME_LISTS_SQL),
