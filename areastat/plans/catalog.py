@@ -224,3 +224,28 @@ DISTINCT_IDS_SQL = f"""
 WITH flat AS ({CATALOG_FLAT_SQL})
 SELECT DISTINCT aid AS id FROM flat
 """
+
+# Distinct (id, title) pairs of the regional-indicator survey's catalog records.
+SURVEY_TABLES_SQL = f"""
+WITH staged AS ({STAGED_CATALOG_SQL})
+SELECT DISTINCT id AS stats_data_id, title AS table_title FROM staged WHERE stat_code = '00200502'
+"""
+
+# Classification items of the survey's tables, once per (id, title) pair.
+ITEM_CATALOG_SQL = f"""
+WITH tables AS ({SURVEY_TABLES_SQL})
+SELECT t.table_title, m.stats_data_id, m.class_id, m.class_name, m.class_description,
+       m.item_code, m.item_name, m.level, m.unit, m.parent_code, m.add_inf
+FROM meta_items m JOIN tables t USING (stats_data_id)
+WHERE m.class_id NOT IN ('tab', 'area', 'time')
+"""
+
+# Catalog category pairs whose code pair the taxonomy seed does not list.
+TAXONOMY_GAPS_SQL = f"""
+WITH staged AS ({STAGED_CATALOG_SQL}), pairs AS (
+    SELECT DISTINCT main_category_code, main_category, sub_category_code, sub_category FROM staged
+)
+SELECT * FROM pairs p WHERE NOT EXISTS (
+    SELECT 1 FROM stat_fields f
+    WHERE f.main_category_code = p.main_category_code AND f.sub_category_code = p.sub_category_code)
+"""

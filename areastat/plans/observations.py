@@ -362,3 +362,48 @@ WITH staged AS ({STAGED_OBSERVATIONS_SQL})
 SELECT stats_data_id, time, time_name, count(*) AS cells
 FROM staged WHERE year IS NULL GROUP BY stats_data_id, time, time_name
 """
+
+# Each numeric value against the previous reported period of its series.
+PERIOD_CHANGES_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL}), reported AS (
+    SELECT * FROM staged WHERE value IS NOT NULL
+)
+SELECT stats_data_id, tab, cat01, area, time, value,
+       lag(time) OVER w AS prev_time, lag(value) OVER w AS prev_value,
+       value - lag(value) OVER w AS change,
+       CASE WHEN lag(value) OVER w <> 0 THEN value / lag(value) OVER w END AS ratio
+FROM reported
+WINDOW w AS (PARTITION BY stats_data_id, tab, cat01, area ORDER BY time)
+"""
+
+# Sum of municipal values per prefecture against the prefecture's own value.
+MUNICIPAL_VS_PREFECTURE_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL}), reported AS (
+    SELECT s.*, t.subject, t.area_level
+    FROM staged s JOIN table_specs t USING (stats_data_id) WHERE s.value IS NOT NULL
+), muni AS (
+    SELECT subject, tab, cat01, time, substr(area, 1, 2) AS prefecture,
+           sum(value) AS municipal_sum, count(*) AS municipal_count
+    FROM reported WHERE area_level = 'municipal'
+    GROUP BY subject, tab, cat01, time, substr(area, 1, 2)
+)
+SELECT m.subject, m.tab, m.cat01, m.time, m.prefecture, m.municipal_sum, m.municipal_count,
+       p.value AS prefecture_value, m.municipal_sum - p.value AS difference
+FROM muni m LEFT JOIN reported p
+  ON p.area_level = 'prefecture' AND p.subject = m.subject AND p.tab = m.tab
+ AND p.cat01 = m.cat01 AND p.time = m.time AND p.area = m.prefecture || '000'
+"""
+
+
+def _orphan_codes_sql() -> str:
+    from areastat.plans.catalog import ITEM_CATALOG_SQL
+    return f"""
+WITH loaded AS ({LOADED_OBSERVATIONS_SQL}), items AS ({ITEM_CATALOG_SQL})
+SELECT stats_data_id, cat01, count(*) AS cells
+FROM loaded l WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.item_code = l.cat01)
+GROUP BY stats_data_id, cat01
+"""
+
+
+# Loaded indicator codes that no item catalog row describes.
+ORPHAN_CODES_SQL = _orphan_codes_sql()

@@ -34,6 +34,15 @@ CASES = {
     "year_label_audit": (observations.year_label_audit_job, observations.UNREADABLE_YEARS_SQL),
     "metadata_ingest": (metadata.metadata_ingest_job, metadata.METADATA_ITEMS_SQL),
     "metadata_merge": (metadata.metadata_merge_job, metadata.METADATA_MERGED_SQL),
+    "indicator_period_change": (observations.indicator_period_change_job,
+                                observations.PERIOD_CHANGES_SQL),
+    "municipal_sum_vs_prefecture": (observations.municipal_sum_vs_prefecture_job,
+                                    observations.MUNICIPAL_VS_PREFECTURE_SQL),
+    "orphan_observation_codes": (observations.orphan_observation_codes_job,
+                                 observations.ORPHAN_CODES_SQL),
+    "survey_tables": (catalog.survey_tables_job, catalog.SURVEY_TABLES_SQL),
+    "item_catalog": (catalog.item_catalog_job, catalog.ITEM_CATALOG_SQL),
+    "taxonomy_coverage": (catalog.taxonomy_coverage_job, catalog.TAXONOMY_GAPS_SQL),
     "table_axis_profile": (metadata.table_axis_profile_job, metadata.TABLE_AXIS_PROFILE_SQL),
     "item_hierarchy_paths": (metadata.item_hierarchy_paths_job, metadata.ITEM_PATHS_SQL),
     "axis_name_lists": (catalog.axis_name_lists_job, catalog.AXIS_NAME_LISTS_SQL),
@@ -48,7 +57,8 @@ CASES = {
 
 def _norm(value):
     if isinstance(value, float):
-        return round(value, 9)
+        # sums of doubles may differ in the last bits with summation order
+        return float(f"{value:.12g}")
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dt.datetime):
