@@ -133,8 +133,33 @@ def _marks_side(marks: DataFrame) -> DataFrame:
     return F.broadcast(marks) if marks.count() <= MAX_BROADCAST_BATCHES else marks
 
 
-def apply_landed_batches(cells: DataFrame, specs: DataFrame,
-                         target: DataFrame | None = None) -> DataFrame:
+MARK_COLUMNS = ["stats_data_id", "landed_at", "mark", "last_batch"]
+
+
+def batch_marks(cells: DataFrame, specs: DataFrame, target: DataFrame | None = None,
+                known: DataFrame | None = None) -> DataFrame:
+    """The period mark in force before each (table, landed batch) of ``cells``.
+
+    ``target`` is the current table content, whose greatest period starts the
+    marks. ``known`` holds marks recorded when batches were first seen
+    (``stats_data_id``, ``landed_at``, ``mark``); they win, so a landed batch
+    that arrives in several parts (files in different micro-batches) is
+    filtered by one mark, the one in force before its first part.
+    """
+    configured = _configured(cells, specs)
+    start = None
+    if target is not None:
+        start = target.groupBy("stats_data_id").agg(F.max("time").alias("start_mark"))
+    marks = _batch_marks(configured, start)
+    if known is not None:
+        recorded = known.select("stats_data_id", "landed_at", F.col("mark").alias("_known"))
+        marks = (marks.join(recorded, ["stats_data_id", "landed_at"], "left")
+                 .withColumn("mark", F.coalesce("_known", "mark")).drop("_known"))
+    return marks.select(MARK_COLUMNS)
+
+
+def apply_landed_batches(cells: DataFrame, specs: DataFrame, target: DataFrame | None = None,
+                         marks: DataFrame | None = None) -> DataFrame:
     """Apply landed observation batches to the configured tables.
 
     ``cells`` holds landed rows of any number of batches (one ``landed_at``
@@ -145,21 +170,31 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame,
     columns ranking rows of one batch; tables without merge keys hold the kept
     rows of their last batch. ``target`` is the current content (observation
     columns plus ``table_name``); a landed row never replaces a row from a
-    later batch, so a batch delivered again changes nothing.
+    later batch, so a batch delivered again changes nothing. Rows already
+    loaded from a batch that continues in ``cells`` compete with its new rows
+    by the same ranking. ``marks`` are precomputed ``batch_marks``.
 
     Returns the new content: observation columns, ``landed_at`` and
     ``table_name``, one row per key.
     """
     cols = schemas.OBSERVATION_CELLS.fieldNames() + ["table_name"]
     configured = _configured(cells, specs)
-    start = None
-    if target is not None:
-        start = target.groupBy("stats_data_id").agg(F.max("time").alias("start_mark"))
-    marks = _marks_side(_batch_marks(configured, start))
+    if marks is None:
+        marks = batch_marks(cells, specs, target)
+    marks = _marks_side(marks.select(MARK_COLUMNS))
     joined = configured.join(marks, ["stats_data_id", "landed_at"])
     kept = joined.where(~F.col("incremental") | (F.col("time") >= F.col("mark")))
-    kept = kept.where(F.col("merged") | F.col("last_batch"))
-    winners = pick_latest(kept.select(cols), schemas.OBSERVATION_KEY,
+    kept = kept.where(F.col("merged") | F.col("last_batch")).select(cols)
+    if target is not None:
+        # Loaded rows of the batches in ``cells``: earlier parts of a batch
+        # landed in several parts, or the same batch delivered again.
+        flags = F.broadcast(specs.select(
+            "stats_data_id", (F.coalesce(F.size("merge_keys"), F.lit(0)) > 0).alias("merged")))
+        again = (target.join(marks, ["stats_data_id", "landed_at"])
+                 .join(flags, "stats_data_id")
+                 .where(F.col("merged") | F.col("last_batch")).select(cols))
+        kept = kept.unionByName(again)
+    winners = pick_latest(kept, schemas.OBSERVATION_KEY,
                           ["landed_at"] + schemas.OBSERVATION_TIEBREAK)
     if target is None:
         return winners

@@ -1,7 +1,8 @@
 """Streams over several landed files end in the same tables as the batch jobs.
 
 The landed tables are split into a few files that arrive in order, and each
-stream reads one file per micro-batch, so state crosses micro-batches.
+stream reads one file per micro-batch, so state crosses micro-batches; some
+landed batches span two files.
 """
 
 from __future__ import annotations
@@ -39,13 +40,18 @@ def _land(source: str, folder, prefix: str, masks) -> None:
 
 
 def _by_landing_day(table):
-    days = [dt.datetime(2026, 11, 16), dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 16)]
-    at = table["landed_at"]
-    bounds = [None] + days + [None]
+    """Files in landing order. The first landing day's batches are each split
+    over the first two files, later periods first, so their older periods
+    reach a later micro-batch than the rest of their batch."""
+    at, period = table["landed_at"], table["time"]
+    first_day_end = dt.datetime(2026, 11, 2)
+    first_day = pc.less(at, first_day_end)
+    recent = pc.greater_equal(period, "2012")
+    yield pc.and_(first_day, recent)
+    yield pc.and_(first_day, pc.invert(recent))
+    bounds = [first_day_end, dt.datetime(2026, 11, 16), dt.datetime(2026, 12, 1), None]
     for lo, hi in zip(bounds, bounds[1:]):
-        mask = pc.is_valid(at)
-        if lo is not None:
-            mask = pc.and_(mask, pc.greater_equal(at, lo))
+        mask = pc.greater_equal(at, lo)
         if hi is not None:
             mask = pc.and_(mask, pc.less(at, hi))
         yield mask
