@@ -30,7 +30,8 @@ SCAN_COLUMNS = ["KEY_CODE", "PREF", "PREF_NAME", "CITY", "CITY_NAME", "S_NAME",
 def _ring(pos_list: Column) -> Column:
     """'(a b, c d, ...)' from a posList: consecutive numbers form one pair,
     written exactly as in the source."""
-    tokens = F.regexp_replace(F.trim(pos_list), "\\s+", " ")
+    # collapse every white space run (newlines included) first; trim only drops spaces
+    tokens = F.trim(F.regexp_replace(pos_list, "\\s+", " "))
     pairs = F.regexp_replace(F.regexp_replace(tokens, "(\\S+) (\\S+)( |$)", "$1 $2, "), ", $", "")
     return F.concat(F.lit("("), pairs, F.lit(")"))
 
