@@ -102,3 +102,15 @@ def orphan_codes(loaded: DataFrame, items: DataFrame) -> DataFrame:
     codes = items.select(F.col("item_code").alias("cat01")).distinct()
     orphans = loaded.select("stats_data_id", "cat01").join(codes, "cat01", "left_anti")
     return orphans.groupBy("stats_data_id", "cat01").agg(F.count(F.lit(1)).alias("cells"))
+
+
+def mart_freshness(loaded: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per configured mart: loaded cell count, latest landed_at and greatest
+    period code. One partial aggregation per table, so the shuffle carries one
+    row per table and task."""
+    per_table = loaded.groupBy("stats_data_id").agg(
+        F.count(F.lit(1)).alias("cells"), F.max("landed_at").alias("last_landed_at"),
+        F.max("time").alias("last_period"))
+    out = mart_names(specs).join(per_table, "stats_data_id", "left")
+    return out.select("mart", "stats_data_id", F.coalesce("cells", F.lit(0)).alias("cells"),
+                      "last_landed_at", "last_period")

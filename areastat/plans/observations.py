@@ -215,6 +215,13 @@ def mart_row_inflation_job(spark: SparkSession, base: str) -> DataFrame:
                                     item_catalog_frame(spark, base), Landed(spark, base).table_specs)
 
 
+def mart_freshness_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per mart: loaded cells, the latest landed batch and the greatest period,
+    to spot configured tables that stopped updating. Marts without loaded
+    cells report 0 cells and NULL dates."""
+    return marts.mart_freshness(loaded_observations(spark, base), Landed(spark, base).table_specs)
+
+
 def unit_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.unit_conflicts(staged_observations(spark, base), item_catalog_frame(spark, base))
 
@@ -407,3 +414,15 @@ GROUP BY stats_data_id, cat01
 
 # Loaded indicator codes that no item catalog row describes.
 ORPHAN_CODES_SQL = _orphan_codes_sql()
+
+# Per mart: loaded cells, latest landed batch and greatest period.
+MART_FRESHNESS_SQL = f"""
+WITH loaded AS ({LOADED_OBSERVATIONS_SQL}), per_table AS (
+    SELECT stats_data_id, count(*) AS cells, max(landed_at) AS last_landed_at,
+           max(time) AS last_period
+    FROM loaded GROUP BY stats_data_id
+)
+SELECT t.subject || '_' || t.table_name AS mart, t.stats_data_id,
+       coalesce(p.cells, 0) AS cells, p.last_landed_at, p.last_period
+FROM table_specs t LEFT JOIN per_table p USING (stats_data_id)
+"""

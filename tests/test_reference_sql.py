@@ -34,6 +34,7 @@ CASES = {
     "year_label_audit": (observations.year_label_audit_job, observations.UNREADABLE_YEARS_SQL),
     "metadata_ingest": (metadata.metadata_ingest_job, metadata.METADATA_ITEMS_SQL),
     "metadata_merge": (metadata.metadata_merge_job, metadata.METADATA_MERGED_SQL),
+    "mart_freshness": (observations.mart_freshness_job, observations.MART_FRESHNESS_SQL),
     "indicator_period_change": (observations.indicator_period_change_job,
                                 observations.PERIOD_CHANGES_SQL),
     "municipal_sum_vs_prefecture": (observations.municipal_sum_vs_prefecture_job,
