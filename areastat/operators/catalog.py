@@ -144,3 +144,26 @@ def keyword_search(catalog: DataFrame, term: str) -> DataFrame:
     if not term.strip():
         hit = F.lit(True)
     return catalog.where(hit).select("stats_data_id", "table_title", "statistics_name")
+
+
+def open_date_lag(staged: DataFrame) -> DataFrame:
+    """Per survey (stat_code): distinct tables with readable open and update
+    dates, and the median, 90th percentile and greatest number of days from
+    open date to last update, to choose the metadata look-back window.
+
+    Each distinct (id, open date, update date) counts once; rows with an
+    unreadable date are left out. A quantile p is the value at rank
+    ceil(p * n) of the survey's sorted values: ``percentile_approx`` is exact
+    when its accuracy exceeds the group size, as it does for the tables of
+    one survey.
+    """
+    dated = staged.select(
+        "stat_code", "id", valid_iso_date("open_date").alias("opened"),
+        valid_iso_date("updated_date").alias("updated"))
+    dated = dated.where(F.col("opened").isNotNull() & F.col("updated").isNotNull()).distinct()
+    lag = F.datediff("updated", "opened")
+    q = F.percentile_approx(lag, [0.5, 0.9], 1_000_000)
+    return (dated.groupBy("stat_code")
+            .agg(F.countDistinct("id").alias("tables"), q.alias("q"), F.max(lag).alias("max_days"))
+            .select("stat_code", "tables", F.col("q")[0].alias("median_days"),
+                    F.col("q")[1].alias("p90_days"), "max_days"))

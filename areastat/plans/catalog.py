@@ -55,6 +55,11 @@ def catalog_update_histogram_job(spark: SparkSession, base: str) -> DataFrame:
     return cat.update_histogram(staged_catalog(spark, base))
 
 
+def catalog_open_date_lag_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per survey: days from a table's open date to its last update."""
+    return cat.open_date_lag(staged_catalog(spark, base))
+
+
 def catalog_duplicate_ids_job(spark: SparkSession, base: str) -> DataFrame:
     return cat.duplicate_ids(staged_catalog(spark, base))
 
@@ -249,3 +254,26 @@ SELECT * FROM pairs p WHERE NOT EXISTS (
     SELECT 1 FROM stat_fields f
     WHERE f.main_category_code = p.main_category_code AND f.sub_category_code = p.sub_category_code)
 """
+
+# Per survey: days from open date to last update over distinct dated tables;
+# a quantile p is the value at rank ceil(p * n) of the sorted values.
+OPEN_DATE_LAG_SQL = f"""
+WITH staged AS ({STAGED_CATALOG_SQL}), dated AS (
+    SELECT DISTINCT stat_code, id,
+           CASE WHEN regexp_full_match(open_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN try_strptime(open_date, '%Y-%m-%d') END AS opened,
+           CASE WHEN regexp_full_match(updated_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN try_strptime(updated_date, '%Y-%m-%d') END AS updated
+    FROM staged
+), ranked AS (
+    SELECT stat_code, id, date_diff('day', opened, updated) AS lag,
+           row_number() OVER (PARTITION BY stat_code ORDER BY date_diff('day', opened, updated)) AS r,
+           count(*) OVER (PARTITION BY stat_code) AS n
+    FROM dated WHERE opened IS NOT NULL AND updated IS NOT NULL
+)
+SELECT stat_code, count(DISTINCT id) AS tables,
+       min(lag) FILTER (WHERE r >= (n + 1) // 2) AS median_days,
+       min(lag) FILTER (WHERE r >= (9 * n + 9) // 10) AS p90_days,
+       max(lag) AS max_days
+FROM ranked GROUP BY stat_code
+"""

@@ -42,6 +42,7 @@ CASES = {
     "orphan_observation_codes": (observations.orphan_observation_codes_job,
                                  observations.ORPHAN_CODES_SQL),
     "survey_tables": (catalog.survey_tables_job, catalog.SURVEY_TABLES_SQL),
+    "catalog_open_date_lag": (catalog.catalog_open_date_lag_job, catalog.OPEN_DATE_LAG_SQL),
     "item_catalog": (catalog.item_catalog_job, catalog.ITEM_CATALOG_SQL),
     "taxonomy_coverage": (catalog.taxonomy_coverage_job, catalog.TAXONOMY_GAPS_SQL),
     "table_axis_profile": (metadata.table_axis_profile_job, metadata.TABLE_AXIS_PROFILE_SQL),
