@@ -58,25 +58,28 @@ def top_prefectures(staged: DataFrame, specs: DataFrame, k: int = 5) -> DataFram
 
 def municipal_vs_prefecture(staged: DataFrame, specs: DataFrame) -> DataFrame:
     """Sum of municipal values per prefecture against the prefecture's own
-    value, per subject, measure, indicator and period."""
-    level = specs.select("stats_data_id", "subject", "area_level")
-    muni = (reported(staged).join(F.broadcast(level.where(F.col("area_level") == "municipal")),
-                                  "stats_data_id")
-            .groupBy("subject", "tab", "cat01", "time",
-                     F.substring("area", 1, 2).alias("prefecture"))
-            .agg(F.sum("value").alias("municipal_sum"), F.count(F.lit(1)).alias("municipal_count")))
-    pref = (reported(staged).join(F.broadcast(level.where(F.col("area_level") == "prefecture")),
-                                  "stats_data_id")
-            .select("subject", "tab", "cat01", "time", "area",
-                    F.col("value").alias("prefecture_value")))
-    cond = ((muni["subject"] == pref["subject"]) & (muni["tab"] == pref["tab"])
-            & (muni["cat01"] == pref["cat01"]) & (muni["time"] == pref["time"])
-            & (pref["area"] == F.concat(muni["prefecture"], F.lit(PREFECTURE_SUFFIX))))
-    joined = muni.join(pref, cond, "left")
-    return joined.select(
-        muni["subject"], muni["tab"], muni["cat01"], muni["time"], "prefecture", "municipal_sum",
-        "municipal_count", "prefecture_value",
-        (F.col("municipal_sum") - F.col("prefecture_value")).alias("difference"))
+    value, per subject, measure, indicator and period.
+
+    One pass: municipal and prefecture rows of a subject meet in the group
+    (subject, measure, indicator, period, first two area digits), where
+    conditional aggregates give the municipal sum and count and the
+    prefecture table's value for area 'pp000'. No join, and the aggregation
+    is partial before its shuffle.
+    """
+    # table_specs is configuration: one row per configured table.
+    level = F.broadcast(specs.select("stats_data_id", "subject", "area_level"))
+    rows = reported(staged).join(level, "stats_data_id").withColumn(
+        "prefecture", F.substring("area", 1, 2))
+    muni = F.col("area_level") == "municipal"
+    own = ((F.col("area_level") == "prefecture")
+           & (F.col("area") == F.concat(F.col("prefecture"), F.lit(PREFECTURE_SUFFIX))))
+    grouped = rows.groupBy("subject", "tab", "cat01", "time", "prefecture").agg(
+        F.sum(F.when(muni, F.col("value"))).alias("municipal_sum"),
+        F.count(F.when(muni, F.lit(1))).alias("municipal_count"),
+        F.max(F.when(own, F.col("value"))).alias("prefecture_value"))
+    return grouped.where(F.col("municipal_count") > 0).select(
+        "subject", "tab", "cat01", "time", "prefecture", "municipal_sum", "municipal_count",
+        "prefecture_value", (F.col("municipal_sum") - F.col("prefecture_value")).alias("difference"))
 
 
 def value_quantiles(staged: DataFrame) -> DataFrame:
