@@ -114,3 +114,24 @@ def test_boundary_stream_appends_each_feature_once(spark, odd, landed_files, tmp
     streamed = spark.read.parquet(output)
     assert _rows(streamed, schemas.SMALL_AREA_COLUMNS) == _rows(
         small_areas(spark, odd), schemas.SMALL_AREA_COLUMNS)
+
+
+def test_response_stream_over_several_files_equals_response_load(spark, odd, tmp_path):
+    from areastat.plans.observations import (
+        loaded_observations, observation_response_load_job, write_observation_tables,
+    )
+    from areastat.streaming.observations import observation_response_stream
+
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    _land(f"{odd}/data_responses.parquet", folder, "pages",
+          lambda t: [pc.equal(pc.bit_wise_and(t["response_id"], 1), r) for r in (1, 0)])
+    landed = Landed(spark, odd)
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    write_observation_tables(store, loaded_observations(spark, odd))
+    observation_response_stream(spark, str(folder), landed.table_specs, store,
+                                str(tmp_path / "checkpoint"), glob="pages_*.parquet",
+                                max_files_per_trigger=1)
+    streamed = store.read(OBSERVATION_TABLES, STORED_OBSERVATIONS)
+    batch = observation_response_load_job(spark, odd, str(tmp_path / "batch"))
+    assert _rows(streamed, CELL_COLUMNS) == _rows(batch, CELL_COLUMNS)
