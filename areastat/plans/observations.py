@@ -426,3 +426,64 @@ SELECT t.subject || '_' || t.table_name AS mart, t.stats_data_id,
        coalesce(p.cells, 0) AS cells, p.last_landed_at, p.last_period
 FROM table_specs t LEFT JOIN per_table p USING (stats_data_id)
 """
+
+
+def _sql_items(value: str) -> str:
+    """Elements of a JSON array; a lone object is one element."""
+    return (f"unnest(CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') "
+            f"WHEN json_type({value}) = 'OBJECT' THEN [{value}] ELSE [] END)")
+
+
+def _sql_item_json(axis: str) -> str:
+    item = f"{axis}.item"
+    return (f"json_object('code', {item}->>'$.\"@code\"', 'name', {item}->>'$.\"@name\"', "
+            f"'level', {item}->>'$.\"@level\"', 'unit', {item}->>'$.\"@unit\"', "
+            f"'parentCode', {item}->>'$.\"@parentCode\"')")
+
+
+# One row per cell of the OK or partial observation pages, with the page's item
+# of each axis as JSON (absent attributes as JSON null; compare parsed values).
+OBSERVATION_PAGE_CELLS_SQL = f"""
+WITH pages AS (
+    SELECT response_id, stats_data_id, fetched_at, body::JSON AS j FROM data_responses
+    WHERE TRY_CAST(json_extract_string(body, '$.GET_STATS_DATA.RESULT.STATUS') AS INTEGER) IN (0, 2)
+), axes AS (
+    SELECT response_id,
+           {_sql_items("json_extract(j, '$.GET_STATS_DATA.STATISTICAL_DATA.CLASS_INF.CLASS_OBJ')")}
+               AS axis
+    FROM pages
+), items AS (
+    SELECT response_id, axis->>'$."@id"' AS axis_id, {_sql_items("json_extract(axis, '$.CLASS')")}
+               AS item
+    FROM axes
+), lookup AS (
+    SELECT response_id, axis_id, item->>'$."@code"' AS code, any_value(item) AS item
+    FROM items GROUP BY response_id, axis_id, item->>'$."@code"'
+), cells AS (
+    SELECT response_id, stats_data_id, fetched_at,
+           json_extract(j, '$.GET_STATS_DATA.STATISTICAL_DATA.TABLE_INF') AS stat_inf,
+           {_sql_items("json_extract(j, '$.GET_STATS_DATA.STATISTICAL_DATA.DATA_INF.VALUE')")}
+               AS cell
+    FROM pages
+), decoded AS (
+    SELECT response_id, stats_data_id, fetched_at, stat_inf,
+           cell->>'$."@tab"' AS tab, cell->>'$."@cat01"' AS cat01, cell->>'$."@area"' AS area,
+           cell->>'$."@time"' AS time, cell->>'$."@unit"' AS unit, cell->>'$."$"' AS value
+    FROM cells
+)
+SELECT d.response_id, d.stats_data_id, d.tab, d.cat01, d.area, d.time, d.unit, d.value,
+       CASE WHEN tab_l.item IS NOT NULL THEN {_sql_item_json("tab_l")} END AS tab_metadata,
+       CASE WHEN cat01_l.item IS NOT NULL THEN {_sql_item_json("cat01_l")} END AS cat01_metadata,
+       CASE WHEN area_l.item IS NOT NULL THEN {_sql_item_json("area_l")} END AS area_metadata,
+       CASE WHEN time_l.item IS NOT NULL THEN {_sql_item_json("time_l")} END AS time_metadata,
+       d.stat_inf, d.fetched_at
+FROM decoded d
+LEFT JOIN lookup tab_l ON tab_l.response_id = d.response_id AND tab_l.axis_id = 'tab'
+     AND tab_l.code = d.tab
+LEFT JOIN lookup cat01_l ON cat01_l.response_id = d.response_id AND cat01_l.axis_id = 'cat01'
+     AND cat01_l.code = d.cat01
+LEFT JOIN lookup area_l ON area_l.response_id = d.response_id AND area_l.axis_id = 'area'
+     AND area_l.code = d.area
+LEFT JOIN lookup time_l ON time_l.response_id = d.response_id AND time_l.axis_id = 'time'
+     AND time_l.code = d.time
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import glob
+import json
 import os
 
 import duckdb
@@ -93,3 +94,37 @@ def test_query_matches_reference_sql(spark, data_root, name, dataset):
     expected = run_sql(folder, sql, columns)
     assert sum(got.values()) == sum(expected.values())
     assert got == expected
+
+
+JSON_COLUMNS = {"tab_metadata", "cat01_metadata", "area_metadata", "time_metadata", "stat_inf"}
+
+
+def _parsed(value):
+    """A JSON text as a comparable value; members that are null count as absent."""
+    if value is None:
+        return None
+    parsed = json.loads(value)
+    if isinstance(parsed, dict):
+        return tuple(sorted((k, json.dumps(v, sort_keys=True)) for k, v in parsed.items()
+                            if v is not None))
+    return json.dumps(parsed, sort_keys=True)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_observation_pages_match_reference_sql(spark, data_root, dataset):
+    folder = f"{data_root}/{dataset}"
+    df = observations.observation_ingest_job(spark, folder)
+    columns = df.columns
+
+    def normal(row):
+        return tuple(_parsed(v) if c in JSON_COLUMNS else _norm(v) for c, v in zip(columns, row))
+
+    got = collections.Counter(normal(r) for r in df.collect())
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(observations.OBSERVATION_PAGE_CELLS_SQL)
+    index = [rel.columns.index(c) for c in columns]
+    expected = collections.Counter(normal([row[i] for i in index]) for row in rel.fetchall())
+    assert got == expected
