@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areastat.session import shared_folder
+
 _SCOPE = ["stats_data_id", "class_id"]
 
 
@@ -20,6 +22,8 @@ def item_paths(items: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     with NULL root, depth and path. Lineage is cut with ``checkpoint()``
     every few levels.
     """
+    # checkpoints go to the cluster's shared folder (spark.checkpoint.dir)
+    shared_folder(items.sparkSession)
     nodes = items.select(*_SCOPE, "item_code", "parent_code").cache()
     codes = nodes.select(*_SCOPE, F.col("item_code").alias("parent_code")).distinct()
     root = F.col("parent_code").isNull() | (F.col("parent_code") == "")
