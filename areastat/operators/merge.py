@@ -127,9 +127,11 @@ def _marks_side(marks: DataFrame) -> DataFrame:
     size allows, so the cells are never shuffled just to meet them.
 
     The summary is persisted rather than checkpointed: it is small, and a
-    lost block is rebuilt from its short lineage.
+    lost block is rebuilt from its short lineage. Marks that the caller has
+    already persisted (and will release) are used as they are.
     """
-    marks = marks.persist(StorageLevel.MEMORY_AND_DISK)
+    if not marks.is_cached:
+        marks = marks.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(marks) if marks.count() <= MAX_BROADCAST_BATCHES else marks
 
 
@@ -181,7 +183,9 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame, target: DataFrame |
     configured = _configured(cells, specs)
     if marks is None:
         marks = batch_marks(cells, specs, target)
-    marks = _marks_side(marks.select(MARK_COLUMNS))
+    if marks.columns != MARK_COLUMNS:
+        marks = marks.select(MARK_COLUMNS)
+    marks = _marks_side(marks)
     joined = configured.join(marks, ["stats_data_id", "landed_at"])
     kept = joined.where(~F.col("incremental") | (F.col("time") >= F.col("mark")))
     kept = kept.where(F.col("merged") | F.col("last_batch")).select(cols)
