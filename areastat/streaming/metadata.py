@@ -12,6 +12,7 @@ from areastat.operators.merge import upsert
 from areastat.operators.metadata import response_winners
 from areastat.plans.metadata import METADATA_TABLE
 from areastat.sinks.store import TableStore
+from areastat.sources.landed import spread_small_scan
 from areastat.sources.metadata import metadata_ingest
 from areastat.streaming.common import landed_stream, run_available
 
@@ -42,6 +43,7 @@ def metadata_stream(spark: SparkSession, folder: str, initial: DataFrame, store:
     stream = landed_stream(spark, folder, schemas.META_RESPONSES, glob, max_files_per_trigger)
 
     def apply(responses: DataFrame, epoch: int) -> None:
+        responses = spread_small_scan(spark, responses, ["response_id"])
         parsed = metadata_ingest(responses).select(WINNER_SCHEMA.fieldNames())
         seen = store.read(METADATA_STREAM_WINNERS, WINNER_SCHEMA)
         winners = store.write(METADATA_STREAM_WINNERS, response_winners(seen.unionByName(parsed)))
