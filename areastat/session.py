@@ -19,14 +19,31 @@ SESSION_DEFAULTS = {
 }
 
 
+# Partition sizing for a cluster reading tens of terabytes: 256 MB scan splits,
+# shuffles planned with many partitions that adaptive execution coalesces to
+# about 256 MB each, and partitions several times larger than the median split
+# in skewed joins. Not applied in local mode, where they only add tiny tasks.
+CLUSTER_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "areastat",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+    """Create or reuse a session with the settings the jobs expect; off
+    local mode the cluster partition sizing is added."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_DEFAULTS.items():
+    defaults = dict(SESSION_DEFAULTS)
+    if not (master or "").startswith("local"):
+        defaults.update(CLUSTER_DEFAULTS)
+    for key, value in defaults.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
