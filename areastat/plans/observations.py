@@ -487,3 +487,25 @@ LEFT JOIN lookup area_l ON area_l.response_id = d.response_id AND area_l.axis_id
 LEFT JOIN lookup time_l ON time_l.response_id = d.response_id AND time_l.axis_id = 'time'
      AND time_l.code = d.time
 """
+
+# Exact number of distinct areas with a numeric value per table and indicator.
+DISTINCT_AREAS_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL})
+SELECT stats_data_id, cat01, count(DISTINCT area) AS areas
+FROM staged WHERE value IS NOT NULL GROUP BY stats_data_id, cat01
+"""
+
+# Count, median and 90th percentile per table, measure, indicator and period; a
+# quantile p is the value at rank ceil(p * n) of the group's sorted values.
+VALUE_QUANTILES_SQL = f"""
+WITH staged AS ({STAGED_OBSERVATIONS_SQL}), ranked AS (
+    SELECT stats_data_id, tab, cat01, time, value,
+           row_number() OVER (PARTITION BY stats_data_id, tab, cat01, time ORDER BY value) AS r,
+           count(*) OVER (PARTITION BY stats_data_id, tab, cat01, time) AS n
+    FROM staged WHERE value IS NOT NULL
+)
+SELECT stats_data_id, tab, cat01, time, count(*) AS n,
+       min(value) FILTER (WHERE r >= (n + 1) // 2) AS p50,
+       min(value) FILTER (WHERE r >= (9 * n + 9) // 10) AS p90
+FROM ranked GROUP BY stats_data_id, tab, cat01, time
+"""

@@ -36,6 +36,10 @@ CASES = {
     "metadata_ingest": (metadata.metadata_ingest_job, metadata.METADATA_ITEMS_SQL),
     "metadata_merge": (metadata.metadata_merge_job, metadata.METADATA_MERGED_SQL),
     "mart_freshness": (observations.mart_freshness_job, observations.MART_FRESHNESS_SQL),
+    "approx_distinct_areas_per_indicator": (observations.approx_distinct_areas_job,
+                                            observations.DISTINCT_AREAS_SQL),
+    "indicator_value_quantiles": (observations.indicator_value_quantiles_job,
+                                  observations.VALUE_QUANTILES_SQL),
     "indicator_period_change": (observations.indicator_period_change_job,
                                 observations.PERIOD_CHANGES_SQL),
     "municipal_sum_vs_prefecture": (observations.municipal_sum_vs_prefecture_job,
