@@ -509,3 +509,12 @@ SELECT stats_data_id, tab, cat01, time, count(*) AS n,
        min(value) FILTER (WHERE r >= (9 * n + 9) // 10) AS p90
 FROM ranked GROUP BY stats_data_id, tab, cat01, time
 """
+
+# Keys whose latest landed value the period cursor kept out of the loaded tables.
+MISSED_REVISIONS_SQL = f"""
+WITH latest AS ({ALL_BATCHES_MERGED_SQL}), loaded AS ({LOADED_OBSERVATIONS_SQL})
+SELECT f.stats_data_id, f.tab, f.cat01, f.area, f.time, l.value AS loaded_value,
+       l.landed_at AS loaded_at, f.value AS latest_value, f.landed_at AS latest_at
+FROM latest f LEFT JOIN loaded l USING (stats_data_id, tab, cat01, area, time)
+WHERE l.landed_at IS NULL OR l.value IS DISTINCT FROM f.value OR l.landed_at <> f.landed_at
+"""

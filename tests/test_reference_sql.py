@@ -36,6 +36,8 @@ CASES = {
     "metadata_ingest": (metadata.metadata_ingest_job, metadata.METADATA_ITEMS_SQL),
     "metadata_merge": (metadata.metadata_merge_job, metadata.METADATA_MERGED_SQL),
     "mart_freshness": (observations.mart_freshness_job, observations.MART_FRESHNESS_SQL),
+    "revisions_missed_by_cursor": (observations.revisions_missed_job,
+                                   observations.MISSED_REVISIONS_SQL),
     "approx_distinct_areas_per_indicator": (observations.approx_distinct_areas_job,
                                             observations.DISTINCT_AREAS_SQL),
     "indicator_value_quantiles": (observations.indicator_value_quantiles_job,
