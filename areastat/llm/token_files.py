@@ -113,8 +113,9 @@ def code_block(ids: np.ndarray, share: np.ndarray, before: np.ndarray) -> tuple[
 
 
 def decode_block(n: int, states: np.ndarray, words: np.ndarray, share: np.ndarray, before: np.ndarray,
-                 token_at: np.ndarray) -> np.ndarray:
-    """The ``n`` ids of a block; ``token_at`` gives the token of each slot."""
+                 token_at: np.ndarray, checksum: int) -> np.ndarray:
+    """The ``n`` ids of a block; ``token_at`` gives the token of each slot.
+    A damaged block raises a ValueError."""
     states, lanes, left = states.copy(), len(states), len(words)
     ids = np.empty(n, np.uint32)
     for start in range(0, n, lanes):
@@ -123,10 +124,14 @@ def decode_block(n: int, states: np.ndarray, words: np.ndarray, share: np.ndarra
         ids[start:start + len(state)] = token = token_at[slot]
         state = share[token] * (state >> np.uint64(SHARE_BITS)) + slot - before[token]
         short = state < LOW
-        if k := int(short.sum()):
+        if (k := int(short.sum())) > left:
+            raise ValueError("a token block is damaged: it ends too early")
+        if k:
             state[short] = (state[short] << WORD_BITS) | words[left - k:left]
             left -= k
         states[:len(state)] = state
+    if crc32(ids) != checksum:
+        raise ValueError("a token block is damaged: its checksum is wrong")
     return ids
 
 
@@ -229,9 +234,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 get = lambda name: batch[name][row].as_py()
                 sizes = np.array(get("doc_tokens"))
                 ids = decode_block(int(sizes.sum()), np.frombuffer(get("states"), "<u8"), np.frombuffer(get("words"), "<u4"),
-                                   share, before, token_at)
-                if crc32(ids) != get("crc32"):
-                    raise ValueError(f"a block of part {get('part')} is damaged: its checksum is wrong")
+                                   share, before, token_at, get("crc32"))
                 cuts = np.cumsum(sizes)
                 yield pa.record_batch({
                     "part": pa.array([get("part")] * len(sizes), pa.int32()), "doc_id": batch["doc_ids"][row].values,
