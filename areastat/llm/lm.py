@@ -30,10 +30,10 @@ from areastat.llm.automaton import run_lanes
 from areastat.llm.text import LOWER, flat, map_texts, segments, slices, span_hashes, word_spans
 from areastat.session import shared_folder
 
-DEPTH = 4
+DEPTH = 6
 #: A context must make up this share of all symbols, so at most
 #: DEPTH / CONTEXT_SHARE contexts exist, whatever the corpus.
-CONTEXT_SHARE = 1 / 8192
+CONTEXT_SHARE = 1 / 65536
 COMMON_WORDS = 50_000
 END, SPACE = 10, 32
 LANE = 512
@@ -173,7 +173,7 @@ def build_tree(runs: DataFrame, total: int) -> SuffixTree:
             if len(names[length]):
                 rest = np.where(names[length][spot] == wanted, first[length] + spot, rest)
         follow[first[depth]:first[depth + 1], 1:] = rest
-    return SuffixTree(classes, follow.ravel(), np.log10(chance).ravel())
+    return SuffixTree(classes, follow.ravel(), np.log10(chance).astype(np.float32).ravel())
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
