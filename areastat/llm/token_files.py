@@ -19,7 +19,7 @@ Layout of a token folder (Parquet files, readable by any store Spark reads):
 
 from __future__ import annotations
 
-import re
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from areastat.llm.text import id_and_text, segments, slices
+from areastat.llm.text import flat, id_and_text, segments, slices, span_hashes
 from areastat.session import shared_folder
 
 SHARE_BITS = 22
@@ -40,47 +40,87 @@ BLOCK_TOKENS = 1 << 18
 LANES = 2048
 LOW = np.uint64(1 << 31)
 WORD_BITS = np.uint64(32)
-#: A byte-level tokenizer never joins what stands on both sides of such a space.
-CUT = re.compile(r"(?<=\S) (?=\S)")
 KNOWN_WORDS = 400_000
-#: Marks a text's first word, which has no space before it.
-FIRST = "\ud800"
+WORDS_AT_ONCE = 1000
+
+
+def _opens_word() -> np.ndarray:
+    """Bytes before which a space belongs to the next word: signs, letters and
+    digits, and leading bytes of characters that are never white space. A
+    byte-level tokenizer never joins what stands before and behind such a space."""
+    opens = np.zeros(256, bool)
+    opens[33:127] = opens[0xC3:0xF5] = True
+    opens[0xE1:0xE4] = False
+    return opens
+
+
+OPENS_WORD = _opens_word()
 
 
 class WordEncoder:
-    """Encodes texts word by word, each different word once."""
+    """Encodes texts word by word, each different word once.
+
+    Words are told apart by their hash; only new ones become strings.
+    """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode_batch_fast([w[1:] if w[0] == FIRST else f" {w}" for w in words], add_special_tokens=False)
-        lists = [c.ids for c in coded]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, lists), np.int64))])
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, closed by ``end_id``."""
+        # A byte-level token has one character for each of its bytes.
+        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        # Words with their space stay apart in a joined text: it is encoded in
+        # one go, and the lengths of the tokens tell where each word ends.
+        order = sorted(range(len(words)), key=lambda i: words[i][0] != " ")
+        spaced = sum(w[0] == " " for w in words)
+        words = [words[i] for i in order]
+        texts = ["".join(words[i:min(i + WORDS_AT_ONCE, spaced)]) for i in range(0, spaced, WORDS_AT_ONCE)] + words[spaced:]
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32)
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        last = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+        size = np.diff(last, prepend=0)
+        known = np.concatenate([self.known, hashes[order]])
+        rank = np.argsort(known)
+        self.start = np.concatenate([self.start, len(self.ids) + last - size])[rank]
+        self.known, self.size = known[rank], np.concatenate([self.size, size])[rank]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id``, and where each
+        text's ids start (with the end of the last one)."""
+        data, offsets = flat(column)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (data[:-1] == 32) & OPENS_WORD[data[1:]]
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        starts, ends = cuts[:-1], cuts[1:]
+        hashes = span_hashes(data, starts, ends)
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-            self.ids, self.starts = self.ids[:0], self.starts[:1]
-        words = [CUT.split(FIRST + t) for t in texts]
-        if new := [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.known]:
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
-        size = self.starts[which + 1] - self.starts[which]
+            self._forget()
+        spot = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[spot] != hashes)
+        if len(new):
+            fresh, first = np.unique(hashes[new], return_index=True)
+            raw = data.tobytes()
+            self._learn(fresh, [raw[a:b].decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())])
+            spot = np.searchsorted(self.known, hashes)
+        size = self.size[spot]
         word, place = segments(size)
-        ids = self.ids[self.starts[which[word]] + place]
-        ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([len(w) for w in words])]
-        return np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
+        ids = self.ids[self.start[spot][word] + place]
+        total = np.concatenate([[0], np.cumsum(size)])[np.searchsorted(starts, offsets)]
+        return np.insert(ids, total[1:], end_id), total + np.arange(len(offsets))
 
 
 @lru_cache(1)
 def _encoder(tokenizer_file: str) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     return WordEncoder(tokenizer_file)
 
 
@@ -144,12 +184,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            ids = _encoder(tokenizer_file).encode([t or "" for t in batch["text"].to_pylist()], end_id)
-            sizes = np.array([len(x) for x in ids])
-            yield pa.record_batch({
-                "part": pa.array(np.full(len(ids), part, np.int32)), "start": pa.array(start + np.cumsum(sizes) - sizes),
-                "doc_id": batch["doc_id"], "ids": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())})
-            start += int(sizes.sum())
+            ids, first = _encoder(tokenizer_file).encode(batch["text"], end_id)
+            raw = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+            yield pa.record_batch({"part": pa.array(np.full(batch.num_rows, part, np.int32)), "start": pa.array(start + first[:-1]),
+                                   "doc_id": batch["doc_id"], "ids": raw})
+            start += len(ids)
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(run, f"part int, start long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
