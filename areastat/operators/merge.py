@@ -55,7 +55,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     batch does not shuffle the large target.
     """
     kept = target.join(batch.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(batch.select(target.columns))
+    return kept.unionByName(batch.select(target.columns)).select(target.columns)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -174,12 +174,13 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame, target: DataFrame |
     columns plus ``table_name``); a landed row never replaces a row from a
     later batch, so a batch delivered again changes nothing. Rows already
     loaded from a batch that continues in ``cells`` compete with its new rows
-    by the same ranking. ``marks`` are precomputed ``batch_marks``.
+    by the same ranking. ``marks`` are precomputed ``batch_marks``. ``cells`` may
+    lack the columns that rank last; the others' values stay the same.
 
     Returns the new content: observation columns, ``landed_at`` and
     ``table_name``, one row per key.
     """
-    cols = schemas.OBSERVATION_CELLS.fieldNames() + ["table_name"]
+    cols = [c for c in schemas.OBSERVATION_CELLS.fieldNames() if c in cells.columns] + ["table_name"]
     configured = _configured(cells, specs)
     if marks is None:
         marks = batch_marks(cells, specs, target)
@@ -199,7 +200,7 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame, target: DataFrame |
                  .where(F.col("merged") | F.col("last_batch")).select(cols))
         kept = kept.unionByName(again)
     winners = pick_latest(kept, schemas.OBSERVATION_KEY,
-                          ["landed_at"] + schemas.OBSERVATION_TIEBREAK)
+                          ["landed_at"] + [c for c in schemas.OBSERVATION_TIEBREAK if c in cols])
     if target is None:
         return winners
     key = schemas.OBSERVATION_KEY
@@ -216,7 +217,8 @@ def replace_with_latest_batch(cells: DataFrame, specs: DataFrame) -> DataFrame:
     exactly as landed (repeated rows stay)."""
     configured = _configured(cells, specs)
     latest = configured.groupBy("stats_data_id").agg(F.max("landed_at").alias("landed_at"))
-    return configured.join(latest, ["stats_data_id", "landed_at"]).select(
+    # One row per configured table, so the cells are never shuffled to meet them.
+    return configured.join(F.broadcast(latest), ["stats_data_id", "landed_at"]).select(
         schemas.OBSERVATION_CELLS.fieldNames() + ["table_name"])
 
 

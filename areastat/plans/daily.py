@@ -28,8 +28,7 @@ from areastat.plans.catalog import CATALOG_TABLE, DEFAULT_AS_OF, DEFAULT_LOOKBAC
 from areastat.plans.common import store_for
 from areastat.plans.metadata import refresh_metadata
 from areastat.plans.observations import (
-    OBSERVATION_TABLES, STORED_OBSERVATIONS, loaded_observations, period_marks, response_batch,
-    response_winners, write_observation_tables,
+    load_landed_batches, period_marks, response_batch, response_winners, write_observation_tables,
 )
 from areastat.session import build_session
 from areastat.sinks.publish import (
@@ -44,10 +43,6 @@ REPORT_SCHEMA = schemas.struct_of(("relation", T.StringType()), ("kind", T.Strin
 MARTS_TABLE = "indicator_marts"
 
 
-class CoverageCheckFailed(RuntimeError):
-    pass
-
-
 @dataclass
 class BuildResult:
     report: DataFrame
@@ -62,9 +57,8 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     published: dict = {}
 
     # 1. boundaries
-    areas = materialize(spark, small_areas(spark, base), SMALL_AREA_TABLE,
-                        RELATION_DOCS["small_area"], store)
-    areas = store.write(SMALL_AREA_TABLE, areas)
+    areas = materialize(spark, store.write(SMALL_AREA_TABLE, small_areas(spark, base)), SMALL_AREA_TABLE,
+                        RELATION_DOCS["small_area"])
     published["small_area"] = (areas, RELATION_DOCS["small_area"])
 
     # 2. catalog: replace the staged catalog table
@@ -75,9 +69,7 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     metadata = refresh_metadata(store, flat, landed.meta_responses, landed.meta_items, as_of, days)
 
     # 4. observations: landed batches, then today's response pages
-    if not store.exists(OBSERVATION_TABLES):
-        write_observation_tables(store, loaded_observations(spark, base))
-    target = store.read(OBSERVATION_TABLES, STORED_OBSERVATIONS)
+    target = load_landed_batches(spark, base, store)
     winners = response_winners(response_batch(spark, landed.data_responses, specs), period_marks(target))
     observations = write_observation_tables(store, upsert(target, winners, schemas.OBSERVATION_KEY))
 

@@ -26,17 +26,28 @@ PREF_POPULATION_MART = "a_pref_population"
 MUNICIPAL_POPULATION_MART = "a_municipal_population"
 
 
-def loaded_observations(spark: SparkSession, base: str,
-                        ids: list[str] | None = None) -> DataFrame:
+def loaded_observations(spark: SparkSession, base: str, ids: list[str] | None = None,
+                        target: DataFrame | None = None, info: bool = True) -> DataFrame:
     """The configured tables after applying every landed batch in landing
-    order (with ``table_name``); ``ids`` limits the load to some tables, a
-    filter that reaches the Parquet scan."""
+    order (with ``table_name``) to ``target``, their content so far; ``ids``
+    limits the load to some tables, a filter that reaches the Parquet scan.
+    Without ``info`` the long ``stat_inf`` text is neither read nor returned;
+    it ranks last, so all other columns stay the same."""
     landed = Landed(spark, base)
     cells, specs = landed.observation_cells, landed.table_specs
+    if not info:
+        cells = cells.drop("stat_inf")
     if ids is not None:
         cells = cells.where(F.col("stats_data_id").isin(*ids))
         specs = specs.where(F.col("stats_data_id").isin(*ids))
-    return apply_landed_batches(cells, specs)
+    return apply_landed_batches(cells, specs, target)
+
+
+def load_landed_batches(spark: SparkSession, base: str, store: TableStore) -> DataFrame:
+    """Apply the landed batches to the stored tables, or to empty ones, and
+    write them. Batches that were loaded before change nothing."""
+    target = store.read(OBSERVATION_TABLES, STORED_OBSERVATIONS) if store.exists(OBSERVATION_TABLES) else None
+    return write_observation_tables(store, loaded_observations(spark, base, target=target))
 
 
 def mart_table_ids(spark: SparkSession, base: str, mart: str) -> list[str]:
@@ -54,9 +65,10 @@ def write_observation_tables(store: TableStore, tables: DataFrame) -> DataFrame:
 
 
 def observation_load_job(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    """Load every landed batch into its configured table and write the tables."""
+    """Load every landed batch into its configured table and write the tables.
+    Rows that ``warehouse`` already holds are kept."""
     store = store_for(spark, warehouse, "observation_load")
-    return write_observation_tables(store, loaded_observations(spark, base)).select(CELL_COLUMNS)
+    return load_landed_batches(spark, base, store).select(CELL_COLUMNS)
 
 
 def observation_full_merge_job(spark: SparkSession, base: str,
@@ -81,7 +93,7 @@ def revisions_missed_job(spark: SparkSession, base: str) -> DataFrame:
     """Keys whose latest landed value the period cursor kept out of the tables."""
     landed = Landed(spark, base)
     full = merge_all_batches(landed.observation_cells, landed.table_specs)
-    loaded = loaded_observations(spark, base)
+    loaded = loaded_observations(spark, base, info=False)
     key = schemas.OBSERVATION_KEY
     f = full.select(*key, F.col("value").alias("latest_value"), F.col("landed_at").alias("latest_at"))
     lo = loaded.select(*key, F.col("value").alias("loaded_value"),
@@ -109,7 +121,8 @@ def response_batch(spark: SparkSession, responses: DataFrame, specs: DataFrame)
 def response_winners(batch: DataFrame, marks: DataFrame) -> DataFrame:
     """Cells at or past their table's mark, one per key: latest landed_at,
     then greatest value as text (NULL lowest), then the other columns."""
-    kept = (batch.join(marks, "stats_data_id", "left")
+    # One mark per configured table.
+    kept = (batch.join(F.broadcast(marks), "stats_data_id", "left")
             .where(F.col("time") >= F.coalesce("mark", F.lit("0000000000")))
             .drop("mark"))
     return pick_latest(kept, schemas.OBSERVATION_KEY, ["landed_at", "value"])
@@ -124,13 +137,13 @@ def observation_response_load_job(spark: SparkSession, base: str,
                                   warehouse: str | None = None) -> DataFrame:
     """Merge today's landed observation pages into the loaded tables.
 
-    The loaded tables are first written from the landed batches; each table's
+    The landed batches are first applied to the stored tables; each table's
     mark is its greatest period before this load, and kept cells replace the
     row of their key or are added.
     """
     landed = Landed(spark, base)
     store = store_for(spark, warehouse, "observation_response_load")
-    target = write_observation_tables(store, loaded_observations(spark, base))
+    target = load_landed_batches(spark, base, store)
     batch = response_batch(spark, landed.data_responses, landed.table_specs)
     winners = response_winners(batch, period_marks(target))
     merged = upsert(target, winners, schemas.OBSERVATION_KEY)
@@ -138,7 +151,7 @@ def observation_response_load_job(spark: SparkSession, base: str,
 
 
 def staged_observations(spark: SparkSession, base: str) -> DataFrame:
-    return stage_observations(loaded_observations(spark, base))
+    return stage_observations(loaded_observations(spark, base, info=False))
 
 
 def stage_observations_job(spark: SparkSession, base: str) -> DataFrame:
@@ -172,7 +185,7 @@ def approx_distinct_areas_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unparsed_value_audit_job(spark: SparkSession, base: str) -> DataFrame:
-    return quality.unparsed_values(loaded_observations(spark, base))
+    return quality.unparsed_values(loaded_observations(spark, base, info=False))
 
 
 def year_label_audit_job(spark: SparkSession, base: str) -> DataFrame:
@@ -197,7 +210,7 @@ def indicator_marts_scoped_job(spark: SparkSession, base: str) -> DataFrame:
 def single_mart(spark: SparkSession, base: str, mart: str) -> DataFrame:
     """One mart, loading only the observation table behind it."""
     ids = mart_table_ids(spark, base, mart)
-    staged = stage_observations(loaded_observations(spark, base, ids))
+    staged = stage_observations(loaded_observations(spark, base, ids, info=False))
     specs = Landed(spark, base).table_specs.where(F.col("stats_data_id").isin(*ids))
     return marts.one_mart(marts.indicator_marts(staged, item_catalog_frame(spark, base), specs), mart)
 
@@ -219,7 +232,7 @@ def mart_freshness_job(spark: SparkSession, base: str) -> DataFrame:
     """Per mart: loaded cells, the latest landed batch and the greatest period,
     to spot configured tables that stopped updating. Marts without loaded
     cells report 0 cells and NULL dates."""
-    return marts.mart_freshness(loaded_observations(spark, base), Landed(spark, base).table_specs)
+    return marts.mart_freshness(loaded_observations(spark, base, info=False), Landed(spark, base).table_specs)
 
 
 def unit_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -227,7 +240,7 @@ def unit_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_observation_codes_job(spark: SparkSession, base: str) -> DataFrame:
-    return marts.orphan_codes(loaded_observations(spark, base), item_catalog_frame(spark, base))
+    return marts.orphan_codes(loaded_observations(spark, base, info=False), item_catalog_frame(spark, base))
 
 
 # Reference SQL (DuckDB dialect, landed tables as views under their names) of

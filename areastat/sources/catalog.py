@@ -66,7 +66,7 @@ def flatten_nested(parent: Column, schema: T.StructType, path: tuple[str, ...] =
         if isinstance(field.dataType, T.StructType):
             cols.extend(flatten_nested(child, field.dataType, here))
         elif field.name in TEXT_OR_OBJECT and not path:
-            is_object = F.ltrim(child).startswith("{")
+            is_object = F.json_object_keys(child).isNotNull()
             obj = F.from_json(F.when(is_object, child), TEXT_OR_OBJECT[field.name])
             cols.append(F.when(~is_object, child).alias(flat_name(*here)))
             for sub in TEXT_OR_OBJECT[field.name].fields:

@@ -16,4 +16,5 @@ def seed_load(spark: SparkSession, path: str, schema: T.StructType = schemas.STA
     """
     return (spark.read.option("header", True).option("encoding", "UTF-8")
             .option("enforceSchema", False).option("multiLine", True)
+            .option("escape", '"')  # a quote inside a value is doubled
             .schema(schema).csv(path))
