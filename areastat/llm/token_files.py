@@ -54,13 +54,40 @@ def _opens_word() -> np.ndarray:
     return opens
 
 
+def _ascii_kinds() -> np.ndarray:
+    """1 for ASCII letters, 2 for digits, 3 for signs, 0 for all other bytes."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[33:127] = 3
+    kinds[48:58] = 2
+    kinds[65:91] = kinds[97:123] = 1
+    return kinds
+
+
 OPENS_WORD = _opens_word()
+KINDS = _ascii_kinds()
+APOSTROPHE, LINE_END, SPACE = 39, 10, 32
+
+
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer is sure to part the texts: before a
+    word with its space, between ASCII letters, digits and signs (but for an
+    apostrophe and its letters), and around a single line end."""
+    cuts = np.zeros(len(data) + 1, bool)
+    kind, line_end = KINDS[data], data == LINE_END
+    known = kind > 0
+    cuts[:-2] = (data[:-1] == SPACE) & OPENS_WORD[data[1:]]
+    cuts[1:-1] |= known[:-1] & known[1:] & (kind[:-1] != kind[1:]) & ((data[:-1] != APOSTROPHE) | (kind[1:] != 1))
+    cuts[1:-1] |= known[:-1] & line_end[1:]
+    cuts[2:-1] |= known[:-2] & line_end[1:-1] & known[2:]
+    cuts[offsets] = True
+    return np.flatnonzero(cuts)
 
 
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
-    Words are told apart by their hash; only new ones become strings.
+    Words are told apart by their hash. New ones are joined and encoded in one
+    go; the lengths of the tokens tell where each word ends.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -74,32 +101,38 @@ class WordEncoder:
         self.known, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        # Words with their space stay apart in a joined text: it is encoded in
-        # one go, and the lengths of the tokens tell where each word ends.
-        order = sorted(range(len(words)), key=lambda i: words[i][0] != " ")
-        spaced = sum(w[0] == " " for w in words)
-        words = [words[i] for i in order]
-        texts = ["".join(words[i:min(i + WORDS_AT_ONCE, spaced)]) for i in range(0, spaced, WORDS_AT_ONCE)] + words[spaced:]
-        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        # Words with their space stay apart in a joined text (0), others when a
+        # line end precedes each (1). Those that start with white space stand alone (2).
+        opens = OPENS_WORD[data[starts]]
+        spaced = (data[starts] == SPACE) & (ends - starts > 1) & OPENS_WORD[data[np.minimum(starts + 1, len(data) - 1)]]
+        group = np.where(spaced, 0, np.where(opens, 1, 2))
+        order = np.argsort(group, kind="stable")
+        hashes, starts, ends, group = hashes[order], starts[order], ends[order], group[order]
+        parted = group == 1
+        size = ends - starts + parted
+        stops = np.cumsum(size)
+        word, place = segments(size)
+        joined = data[starts[word] + place - parted[word]]
+        joined[(stops - size)[parted]] = LINE_END
+        number = np.arange(len(group))
+        last = (number % WORDS_AT_ONCE == WORDS_AT_ONCE - 1) | (group == 2) | (np.append(group[1:], 3) != group)
+        raw, cuts = joined.tobytes(), [0, *stops[last].tolist()]
+        coded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])], add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32)
-        ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
-        last = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
-        size = np.diff(last, prepend=0)
-        known = np.concatenate([self.known, hashes[order]])
+        behind = np.searchsorted(np.cumsum(self.lengths[ids]), stops) + 1
+        first = np.concatenate([[0], behind[:-1]])
+        known = np.concatenate([self.known, hashes])
         rank = np.argsort(known)
-        self.start = np.concatenate([self.start, len(self.ids) + last - size])[rank]
-        self.known, self.size = known[rank], np.concatenate([self.size, size])[rank]
+        self.start = np.concatenate([self.start, len(self.ids) + first + parted])[rank]
+        self.known, self.size = known[rank], np.concatenate([self.size, behind - first - parted])[rank]
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and where each
         text's ids start (with the end of the last one)."""
         data, offsets = flat(column)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == 32) & OPENS_WORD[data[1:]]
-        cuts[offsets] = True
-        cuts = np.flatnonzero(cuts)
+        cuts = word_cuts(data, offsets)
         starts, ends = cuts[:-1], cuts[1:]
         hashes = span_hashes(data, starts, ends)
         if len(self.known) > KNOWN_WORDS:
@@ -108,8 +141,7 @@ class WordEncoder:
         new = np.flatnonzero(np.append(self.known, np.uint64(0))[spot] != hashes)
         if len(new):
             fresh, first = np.unique(hashes[new], return_index=True)
-            raw = data.tobytes()
-            self._learn(fresh, [raw[a:b].decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())])
+            self._learn(fresh, data, starts[new[first]], ends[new[first]])
             spot = np.searchsorted(self.known, hashes)
         size = self.size[spot]
         word, place = segments(size)
