@@ -211,14 +211,22 @@ def crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Texts by rising id as (part, start, doc_id, ids)."""
+def id_width(tokenizer_file: str, end_id: int) -> str:
+    """The narrowest number type that holds all ids, for the rows between the passes."""
+    largest = max(Tokenizer.from_file(tokenizer_file).get_vocab_size() - 1, end_id)
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
+def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, width: str) -> DataFrame:
+    """Texts by rising id as (part, start, doc_id, ids), each id of type ``width``."""
+    id_bytes = np.dtype(width).itemsize
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids, first = _encoder(tokenizer_file).encode(batch["text"], end_id)
             raw = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
-                None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+                None, pa.py_buffer((id_bytes * first).astype(np.int32)), pa.py_buffer(ids.astype(width))])
             yield pa.record_batch({"part": pa.array(np.full(batch.num_rows, part, np.int32)), "start": pa.array(start + first[:-1]),
                                    "doc_id": batch["doc_id"], "ids": raw})
             start += len(ids)
@@ -227,10 +235,10 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return ordered.mapInArrow(run, f"part int, start long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[pa.RecordBatch]:
     total, part, ids_here = np.zeros(0, np.int64), None, 0
     for batch in batches:
-        ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4")
+        ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), width)
         if len(ids):
             now = np.bincount(ids)
             total = now + np.pad(total, (0, len(now) - len(total))) if len(now) > len(total) else total + np.pad(now, (0, len(total) - len(now)))
@@ -251,8 +259,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     spark = docs.sparkSession
     shared_folder(spark)
     id_type = docs.schema[id_col].dataType.simpleString()
-    tokens = tokenized(id_and_text(docs, id_col, text_col), tokenizer_file, end_id).checkpoint()
-    counts = tokens.mapInArrow(_count, "part int, token long, n long").groupBy("part", "token").agg(F.sum("n").alias("n")).toPandas()
+    width = id_width(tokenizer_file, end_id)
+    id_bytes = np.dtype(width).itemsize
+    tokens = tokenized(id_and_text(docs, id_col, text_col), tokenizer_file, end_id, width).checkpoint()
+    counts = tokens.mapInArrow(lambda batches: _count(batches, width), "part int, token long, n long").groupBy("part", "token").agg(F.sum("n").alias("n")).toPandas()
     of_tokens, of_parts = counts[counts["token"] >= 0], counts[counts["token"] < 0].sort_values("part")
     seen = np.zeros(int(of_tokens["token"].max()) + 1 if len(of_tokens) else 1, np.int64)
     seen[of_tokens["token"].to_numpy(np.int64)] = of_tokens["n"]
@@ -261,12 +271,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(rows: list[tuple]) -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(r[3] for r in rows), "<u4")
+            ids = np.frombuffer(b"".join(r[3] for r in rows), width)
             lanes, states, words = code_block(ids, share, before)
             return pa.record_batch({
                 "part": pa.array([rows[0][0]], pa.int32()), "start": pa.array([rows[0][1]], pa.int64()),
                 "doc_ids": pa.array([[r[2] for r in rows]], pa.list_(kind)),
-                "doc_tokens": pa.array([[len(r[3]) // 4 for r in rows]], pa.list_(pa.int64())),
+                "doc_tokens": pa.array([[len(r[3]) // id_bytes for r in rows]], pa.list_(pa.int64())),
                 "lanes": pa.array([lanes], pa.int32()), "states": pa.array([states.astype("<u8").tobytes()]),
                 "words": pa.array([words.astype("<u4").tobytes()]), "crc32": pa.array([crc32(ids)], pa.int64())})
 
@@ -275,7 +285,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             kind = batch.schema.field("doc_id").type
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 rows.append(row)
-                size += len(row[3]) // 4
+                size += len(row[3]) // id_bytes
                 if size >= BLOCK_TOKENS:
                     yield block(rows)
                     rows, size = [], 0
