@@ -47,14 +47,22 @@ def reject_null_keys(df: DataFrame, keys: list[str], what: str = "row") -> DataF
     return df.where(F.when(has_null, F.raise_error(message)).otherwise(F.lit(True)))
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows whose key is among ``others`` (or isn't, for ``left_anti``); NULL equals NULL."""
+    wanted = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
+    return rows.join(wanted, same, how)
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Keyed merge: batch rows replace target rows of their key or are added;
-    other target rows stay. ``batch`` must hold one row per key.
+    other target rows stay. ``batch`` must hold one row per key. NULL in a key
+    column counts as a value, so merging the same batch again changes nothing.
 
     The anti join lets adaptive execution broadcast a small batch, so a daily
     batch does not shuffle the large target.
     """
-    kept = target.join(batch.select(*keys), on=keys, how="left_anti")
+    kept = matching(target, batch, keys, "left_anti")
     return kept.unionByName(batch.select(target.columns)).select(target.columns)
 
 

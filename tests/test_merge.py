@@ -160,3 +160,11 @@ def test_upsert_twice_equals_once(spark):
     twice = upsert(once, batch, KEY)
     assert _as_dict(once) == _as_dict(twice)
     assert _as_dict(once)[("0000000001", "020", "A1", "01000", "2022000000")]["value"] == "13"
+
+
+def test_upsert_replaces_rows_with_a_null_key_column(spark):
+    target = spark.createDataFrame([("a", None, 1), ("a", "x", 2), ("b", None, 3)], "k string, l string, v int")
+    batch = spark.createDataFrame([("a", None, 9)], target.schema)
+    once = upsert(target, batch, ["k", "l"])
+    for merged in (once, upsert(once, batch, ["k", "l"])):
+        assert sorted(r["v"] for r in merged.collect()) == [2, 3, 9]

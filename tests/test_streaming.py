@@ -14,6 +14,7 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from areastat import schemas
 from areastat.operators.merge import apply_landed_batches
@@ -106,6 +107,24 @@ def test_metadata_stream_equals_merge(spark, odd, landed_files, tmp_path):
     assert _rows(streamed, schemas.META_ITEM_COLUMNS) == _rows(merged, schemas.META_ITEM_COLUMNS)
 
 
+def test_metadata_stream_keeps_rows_that_another_job_added(spark, odd, landed_files, tmp_path):
+    landed = Landed(spark, odd)
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    start = lambda glob: metadata_stream(spark, str(landed_files), landed.meta_items, store,
+                                         str(tmp_path / "checkpoint"), glob=glob)
+    start("meta_0.parquet")
+    before = store.read(METADATA_TABLE, schemas.META_ITEMS)
+    added = before.limit(1).withColumn("stats_data_id", F.lit("another job"))
+    store.write(METADATA_TABLE, before.unionByName(added))
+    start("meta_*.parquet")
+    after = store.read(METADATA_TABLE, schemas.META_ITEMS)
+    assert after.where("stats_data_id = 'another job'").count() == 1
+    merged = merge_responses(TableStore(spark, str(tmp_path / "batch")), landed.meta_responses,
+                             landed.meta_items)
+    assert _rows(after.where("stats_data_id != 'another job'"), schemas.META_ITEM_COLUMNS) == _rows(
+        merged, schemas.META_ITEM_COLUMNS)
+
+
 def test_boundary_stream_appends_each_feature_once(spark, odd, landed_files, tmp_path):
     output, checkpoint = str(tmp_path / "small_area"), str(tmp_path / "checkpoint")
     boundary_stream(spark, str(landed_files), output, checkpoint, glob="features_*.parquet",
@@ -135,3 +154,13 @@ def test_response_stream_over_several_files_equals_response_load(spark, odd, tmp
     streamed = store.read(OBSERVATION_TABLES, STORED_OBSERVATIONS)
     batch = observation_response_load_job(spark, odd, str(tmp_path / "batch"))
     assert _rows(streamed, CELL_COLUMNS) == _rows(batch, CELL_COLUMNS)
+
+    # A row that another job adds survives when the stream starts again with new pages.
+    write_observation_tables(store, streamed.unionByName(
+        streamed.limit(1).withColumn("area", F.lit("another job"))))
+    (folder / "pages_2.parquet").write_bytes((folder / "pages_0.parquet").read_bytes())
+    observation_response_stream(spark, str(folder), landed.table_specs, store,
+                                str(tmp_path / "checkpoint"), glob="pages_*.parquet")
+    after = store.read(OBSERVATION_TABLES, STORED_OBSERVATIONS)
+    assert after.where("area = 'another job'").count() == 1
+    assert _rows(after.where("area != 'another job'"), CELL_COLUMNS) == _rows(batch, CELL_COLUMNS)
