@@ -70,15 +70,16 @@ def one_mart(marts: DataFrame, mart: str) -> DataFrame:
 
 def mart_row_inflation(staged: DataFrame, items: DataFrame, specs: DataFrame) -> DataFrame:
     """Per mart: staged rows, mart rows, cells matching several item rows and
-    cells matching none. Marts without rows are listed with zeros."""
+    cells matching none. Marts without rows are listed with zeros. Cells are
+    counted per table and code before they meet the items."""
     per_code = items.groupBy("item_code").agg(F.count(F.lit(1)).alias("k"))
-    s = staged.select("stats_data_id", "cat01")
+    s = staged.groupBy("stats_data_id", "cat01").agg(F.count(F.lit(1)).alias("cells"))
     joined = s.join(per_code, s["cat01"] == per_code["item_code"], "left")
     counts = joined.groupBy("stats_data_id").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.sum(F.coalesce("k", F.lit(1))).alias("mart_rows"),
-        F.sum((F.col("k") >= 2).cast("long")).alias("multiplied_cells"),
-        F.sum(F.col("k").isNull().cast("long")).alias("unmatched_cells"))
+        F.sum("cells").alias("staged_rows"),
+        F.sum(F.col("cells") * F.coalesce("k", F.lit(1))).alias("mart_rows"),
+        F.sum(F.when(F.col("k") >= 2, F.col("cells"))).alias("multiplied_cells"),
+        F.sum(F.when(F.col("k").isNull(), F.col("cells"))).alias("unmatched_cells"))
     out = mart_names(specs).join(counts, "stats_data_id", "left")
     return out.select("mart", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                 ["staged_rows", "mart_rows", "multiplied_cells", "unmatched_cells"]])
@@ -86,22 +87,24 @@ def mart_row_inflation(staged: DataFrame, items: DataFrame, specs: DataFrame) ->
 
 def unit_conflicts(staged: DataFrame, items: DataFrame) -> DataFrame:
     """Cells whose catalog unit (not NULL) overrides a different staged unit;
-    a NULL staged unit differs. Counted per (table, code, both units)."""
-    s = staged.select("stats_data_id", "cat01", F.col("unit").alias("observed_unit"))
-    i = items.where(F.col("unit").isNotNull()).select("item_code", F.col("unit").alias("catalog_unit"))
+    a NULL staged unit differs. Counted per (table, code, both units); a code
+    listed k times with a unit counts each cell k times."""
+    s = (staged.groupBy("stats_data_id", "cat01", F.col("unit").alias("observed_unit"))
+         .agg(F.count(F.lit(1)).alias("n")))
+    i = (items.where(F.col("unit").isNotNull())
+         .groupBy("item_code", F.col("unit").alias("catalog_unit")).agg(F.count(F.lit(1)).alias("k")))
     joined = s.join(i, s["cat01"] == i["item_code"])
-    differ = ~joined["observed_unit"].eqNullSafe(joined["catalog_unit"])
-    return (joined.where(differ)
-            .groupBy("stats_data_id", "cat01", "observed_unit", "catalog_unit")
-            .agg(F.count(F.lit(1)).alias("cells")))
+    return (joined.where(~F.col("observed_unit").eqNullSafe(F.col("catalog_unit")))
+            .select("stats_data_id", "cat01", "observed_unit", "catalog_unit",
+                    (F.col("n") * F.col("k")).alias("cells")))
 
 
 def orphan_codes(loaded: DataFrame, items: DataFrame) -> DataFrame:
     """(table, indicator code) pairs of loaded cells that no item row
     describes, with the number of cells."""
     codes = items.select(F.col("item_code").alias("cat01")).distinct()
-    orphans = loaded.select("stats_data_id", "cat01").join(codes, "cat01", "left_anti")
-    return orphans.groupBy("stats_data_id", "cat01").agg(F.count(F.lit(1)).alias("cells"))
+    counted = loaded.groupBy("stats_data_id", "cat01").agg(F.count(F.lit(1)).alias("cells"))
+    return counted.join(codes, "cat01", "left_anti").select("stats_data_id", "cat01", "cells")
 
 
 def mart_freshness(loaded: DataFrame, specs: DataFrame) -> DataFrame:

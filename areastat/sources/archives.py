@@ -19,15 +19,14 @@ _FEATURE_MEMBER = "<(?:[A-Za-z_][\\w.-]*:)?featureMember[\\s>]"
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         for path, payload in zip(batch["path"], batch["content"]):
-            archive = posixpath.basename(path)
+            archive, rows = posixpath.basename(path), []
             with zipfile.ZipFile(io.BytesIO(payload)) as zf:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
                     rows.append((archive, info.filename, zf.read(info).decode("utf-8")))
-        yield pd.DataFrame(rows, columns=["archive", "member", "content"])
+            yield pd.DataFrame(rows, columns=["archive", "member", "content"])
 
 
 def archive_extract(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
