@@ -32,7 +32,7 @@ from areastat.plans.observations import (
 )
 from areastat.session import build_session
 from areastat.sinks.publish import (
-    DOC_SCHEMA, RELATION_DOCS, documentation, mart_doc, materialize,
+    DOC_SCHEMA, RELATION_DOCS, documentation, mart_doc, materialize, with_titles,
 )
 from areastat.sinks.store import TableStore
 from areastat.sources.catalog import catalog_flatten
@@ -41,6 +41,7 @@ from areastat.sources.landed import Landed
 REPORT_SCHEMA = schemas.struct_of(("relation", T.StringType()), ("kind", T.StringType()),
                                   ("row_count", T.LongType()))
 MARTS_TABLE = "indicator_marts"
+DOCS_TABLE = "relation_docs"
 
 
 @dataclass
@@ -88,6 +89,7 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
         published[name] = (view, mart_doc(name))
     spine = materialize(spark, date_spine(spark), "date_spine", RELATION_DOCS["date_spine"], store)
     published["date_spine"] = (spine, RELATION_DOCS["date_spine"])
+    store.write(DOCS_TABLE, spark.createDataFrame(documentation(published), DOC_SCHEMA))
 
     # 6. coverage checks
     checks = {
@@ -110,6 +112,22 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     return BuildResult(report, failed, published)
 
 
+def open_published(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Make the relations of the last build readable by name in this session.
+    Returns their stored documentation, one row per column."""
+    docs = store.read(DOCS_TABLE, DOC_SCHEMA)
+    all_marts = store.read(MARTS_TABLE)
+    for row in docs.select("relation").distinct().collect():
+        name = row["relation"]
+        if store.exists(name):
+            relation = store.read(name)
+        else:
+            relation = marts.one_mart(all_marts, name)
+        titles = RELATION_DOCS.get(name, mart_doc(name)).titles
+        with_titles(relation, titles).createOrReplaceTempView(name)
+    return docs
+
+
 def daily_build_job(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """The build report: one row per published relation and check."""
     store = store_for(spark, warehouse, "daily_build")
@@ -119,8 +137,8 @@ def daily_build_job(spark: SparkSession, base: str, warehouse: str | None = None
 def materialize_with_docs_job(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Publish every relation and list each published column with its title."""
     store = store_for(spark, warehouse, "materialize_with_docs")
-    result = run_daily_build(spark, base, store)
-    return spark.createDataFrame(documentation(result.published), DOC_SCHEMA)
+    run_daily_build(spark, base, store)
+    return store.read(DOCS_TABLE, DOC_SCHEMA)
 
 
 def main(argv: list[str]) -> int:

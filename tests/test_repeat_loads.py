@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from areastat import schemas
 from areastat.operators.merge import upsert
-from areastat.plans import daily, observations
+from areastat.plans import catalog, daily, observations
 from areastat.sources.catalog import catalog_flatten
 from areastat.sources.landed import Landed, landed_path
 from areastat.sources.seeds import seed_load
@@ -59,10 +59,22 @@ def test_daily_build_takes_in_newly_landed_cells(spark, two_days, tmp_path):
     store = store_for(spark, f"{tmp_path}/warehouse", "daily")
     counts = []
     for folder in two_days:
-        daily.run_daily_build(spark, folder, store)
+        built = daily.run_daily_build(spark, folder, store)
         counts.append(store.read(observations.OBSERVATION_TABLES, observations.STORED_OBSERVATIONS).count())
     assert counts[1] > counts[0]
 
+    gaps = catalog.taxonomy_coverage_job(spark, two_days[1]).count()
+    assert ("taxonomy_coverage" in built.failed_checks) == (gaps > 0)
+
+    later = spark.newSession()
+    docs = daily.open_published(later, store_for(later, f"{tmp_path}/warehouse", "daily"))
+    described = docs.where("relation = 'a_pref_population' and column_name = 'area'").first()
+    assert described["description"] and described["column_title"] == "area code"
+    mart = later.table("a_pref_population")
+    assert mart.schema["area"].metadata["comment"] == "area code"
+    reported = built.report.where("relation = 'a_pref_population'").first()["row_count"]
+    assert mart.count() == reported > 0
+
 
 def test_stream_reads_part_folders(spark, two_days):
     streamed = jobs.observation_stream_merge_job(spark, two_days[0])
