@@ -121,17 +121,6 @@ def catalog_refresh_job(spark: SparkSession, base: str, warehouse: str | None =
 # Reference SQL (DuckDB dialect, landed tables as views under their names),
 # used by the tests to check the Spark plan.
 
-# Per table, its non-region, non-period axis names ordered by axis id.
-AXIS_NAME_LISTS_SQL = """
-WITH axes AS (
-    SELECT stats_data_id, class_name, min(class_id) AS class_id
-    FROM meta_items WHERE class_id NOT IN ('area', 'time')
-    GROUP BY stats_data_id, class_name
-)
-SELECT stats_data_id, list(class_name ORDER BY class_id, class_name NULLS FIRST) AS class_names
-FROM axes GROUP BY stats_data_id
-"""
-
 
 def _sql_text(path: str) -> str:
     return f"json_extract_string(e, '$.{path}')"

@@ -8,7 +8,9 @@ import pytest
 
 from areastat.functions import date_spine, region_manifest
 from areastat.operators import catalog, measures, quality
+from areastat.plans.catalog import axis_name_lists_job
 from areastat.schemas import strings
+from areastat.sources.landed import Landed
 
 SURVEY = catalog.REGIONAL_SURVEY_CODE
 STAGED = [name for name, _ in catalog.PUBLISHED_CATALOG_COLUMNS]
@@ -42,6 +44,28 @@ def test_published_catalog(staged, axes):
     assert sorted(found[1:3], key=str) == [("t1", "People", names), ("t1", None, names)]
 
 
+def test_axis_names_stand_once_at_their_smallest_axis(spark):
+    items = spark.createDataFrame([
+        ("t1", "tab", "measure"), ("t1", "cat02", "sex"), ("t1", "cat02", "sex"), ("t1", "cat03", "age"),
+        ("t1", "cat01", "age"), ("t1", "area", "region"), ("t2", "cat01", "b"), ("t2", "cat01", None),
+        ("t2", "cat01", "a"), ("t3", "time", "year")], strings("stats_data_id", "class_id", "class_name"))
+    found = {r["stats_data_id"]: r["class_names"] for r in catalog.axis_name_lists(items).collect()}
+    assert found == {"t1": ["age", "sex", "measure"], "t2": [None, "a", "b"]}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_axis_names_match_a_plain_walk(spark, data_root, dataset):
+    folder, first = f"{data_root}/{dataset}", {}
+    for row in Landed(spark, folder).meta_items.collect():
+        axis, name = row["class_id"], row["class_name"]
+        if axis not in (None, "area", "time"):
+            names = first.setdefault(row["stats_data_id"], {})
+            names[name] = min(axis, names.get(name, axis))
+    expected = {table: sorted(names, key=lambda n: (names[n], n is not None, n or "")) for table, names in first.items()}
+    found = axis_name_lists_job(spark, folder).collect()
+    assert {r["stats_data_id"]: r["class_names"] for r in found} == expected and len(found) == len(expected)
+
+
 def test_keyword_search_ignores_case(staged, axes):
     published = catalog.stats_catalog(staged, axes, sort=False)
     found = lambda term: Counter(r["stats_data_id"] for r in catalog.keyword_search(published, term).collect())

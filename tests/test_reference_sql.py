@@ -54,7 +54,6 @@ CASES = {
     "taxonomy_coverage": (catalog.taxonomy_coverage_job, catalog.TAXONOMY_GAPS_SQL),
     "table_axis_profile": (metadata.table_axis_profile_job, metadata.TABLE_AXIS_PROFILE_SQL),
     "item_hierarchy_paths": (metadata.item_hierarchy_paths_job, metadata.ITEM_PATHS_SQL),
-    "axis_name_lists": (catalog.axis_name_lists_job, catalog.AXIS_NAME_LISTS_SQL),
     "catalog_flatten": (catalog.catalog_flatten_job, catalog.CATALOG_FLAT_SQL),
     "stage_catalog": (catalog.stage_catalog_job, catalog.STAGED_CATALOG_SQL),
     "catalog_category_counts": (catalog.catalog_category_counts_job, catalog.CATEGORY_COUNTS_SQL),
