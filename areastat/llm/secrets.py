@@ -3,7 +3,8 @@
 The rule patterns are compiled into one transition table (see ``automaton``).
 A text is cut behind bytes that no match can contain, and the pieces step
 through the table side by side. Only pieces in which a rule can match are then
-matched exactly, which gives the spans.
+matched exactly, which gives the spans. A private key runs over many lines, so a
+text in which its first line is found is matched whole.
 """
 
 from __future__ import annotations
@@ -37,6 +38,19 @@ RULES = (
 KINDS = tuple(kind for kind, *_ in RULES)
 PIECE = 256
 
+#: A key up to its end line. Without one before the next key begins, it is the
+#: runs of base64 that follow: long ones anywhere, shorter ones alone on a line, and a
+#: last line of any length. Quotes, indents and escaped line ends may stand between.
+_EDGE = rb"""[ \t"'`>#|*,;+]"""
+_LINE = rb"(?:" + _EDGE + rb"*(?:[\r\n]|\\+[nr]))+" + _EDGE + rb"*"
+_ALONE = rb"""={0,2}(?=["'`]|""" + _EDGE + rb"*(?:[\r\n\\]|\Z))"
+PRIVATE_KEY = re.compile(
+    rb"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    rb"(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rb"|(?:" + _LINE + rb"(?:Proc-Type|DEK-Info):[^\r\n\\]*)*"
+    rb"(?:(?:" + _EDGE + rb"|[\r\n]|\\+[nr])*[A-Za-z0-9+/]{40,}+={0,2}|" + _LINE + rb"[A-Za-z0-9+/]{16,}+" + _ALONE + rb")++"
+    rb"(?:" + _LINE + rb"[A-Za-z0-9+/]++" + _ALONE + rb")?|)")
+
 
 @lru_cache(1)
 def scanner() -> tuple[Automaton, list[re.Pattern[bytes]]]:
@@ -64,13 +78,21 @@ def secret_spans(column: pa.Array) -> tuple[list[list[tuple[int, int, int]]], np
     run_lanes(data, cuts[:-1], cuts[1:], step)
     hits = np.flatnonzero(seen)
     rows = np.searchsorted(offsets, cuts[hits], "right") - 1
+    with_key: set[int] = set()
     for piece, row in zip(hits.tolist(), rows.tolist()):
         begin = int(cuts[piece])
         text = data[begin:cuts[piece + 1]].tobytes()
         for kind, (_, _, _, least) in enumerate(RULES):
-            if seen[piece] >> kind & 1:
+            if KINDS[kind] == "private_key":
+                if seen[piece] >> kind & 1:
+                    with_key.add(row)
+            elif seen[piece] >> kind & 1:
                 found[row] += [(begin + m.start(), kind, begin + m.end()) for m in exact[kind].finditer(text)
                                if len(m[1]) >= least]
+    for row in with_key:
+        begin = int(offsets[row])
+        found[row] += [(begin + m.start(), KINDS.index("private_key"), begin + m.end())
+                       for m in PRIVATE_KEY.finditer(data[begin:offsets[row + 1]].tobytes())]
     for spans in found:
         spans.sort()
     return found, data, offsets
