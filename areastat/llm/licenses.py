@@ -1,10 +1,11 @@
 """License scans over a positional index of rare words.
 
-The index holds, for each word of the known license notices, the notices and
-places where it stands. Every text looks up its rarest license words (those
-with the highest inverse document frequency in the corpus). Words that agree
-on where a notice would start support it together; a notice counts when enough
-of its weight is in place and its key phrase is there.
+The index holds, for each word of the known license notices but the most common
+ones, the notices and places where it stands. Every text looks up all its
+license words, so that no notice takes another one's place. Words that agree on
+where a notice would start support it together, each by its inverse document
+frequency in the corpus; a notice counts when enough of its weight is in place
+and its key phrase is there.
 
 All work is in DataFrame functions.
 """
@@ -34,7 +35,6 @@ NOTICES = (
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 #: Too common to tell anything about a license.
 STOP_WORDS = {"the", "is", "of", "to", "any", "a", "this", "it", "and", "or", "in", "use", "with", "are", "under"}
-RARE_WORDS = 8
 NEEDED = 0.6
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -86,11 +86,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     postings = [(w, number, place, weight[w] / sum(weight[v] for v in notice.split() if v in weight))
                 for number, (_, notice, _) in enumerate(NOTICES) for place, w in enumerate(notice.split()) if w in weight]
     postings = docs.sparkSession.createDataFrame(postings, "word string, notice int, offset int, share double")
-    rarity = F.create_map(*(F.lit(x) for w in indexed for x in (w, -weight[w])))
-    rarest = F.slice(F.array_sort(F.transform(F.array_distinct("hits.word"), lambda w: F.struct(rarity[w], w.alias("word")))), 1, RARE_WORDS)
 
-    looked_up = (read.withColumn("rarest", rarest["word"])
-                 .select("row", F.explode(F.filter("hits", lambda h: F.array_contains("rarest", h["word"]))).alias("hit"))
+    looked_up = (read.select("row", F.explode("hits").alias("hit"))
                  .select("row", "hit.word", "hit.place").join(F.broadcast(postings), "word"))
     placed = (looked_up.groupBy("row", "notice", (F.col("place") - F.col("offset")).alias("start"))
               .agg(F.sum("share").alias("share")).groupBy("row")
