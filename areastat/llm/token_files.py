@@ -20,6 +20,7 @@ Layout of a token folder (Parquet files, readable by any store Spark reads):
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -87,19 +88,41 @@ class WordEncoder:
     """Encodes texts word by word, each different word once.
 
     Words are told apart by their hash. New ones are joined and encoded in one
-    go; the lengths of the tokens tell where each word ends.
+    go; the lengths of the tokens tell where each word ends. The tokenizer's
+    added tokens, such as an end mark spelled out in a text, are words with an
+    id of their own.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder()
+        if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {token.content.encode(): number for number, token in added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first))) if self.added else None
+        self.tokenizer.encode_special_tokens = True  # the words between them hold none
         # A byte-level token has one character for each of its bytes.
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        stops = np.cumsum([len(token) for token in self.added], dtype=np.int64)
+        hashes = span_hashes(np.frombuffer(b"".join(self.added), np.uint8), np.append(0, stops)[:len(stops)], stops)
+        self.start = np.argsort(hashes)
+        self.known, self.size = hashes[self.start], np.ones(len(hashes), np.int64)
+        self.ids = np.array(list(self.added.values()), np.uint32)
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words start, with each added token as one word."""
+        raw = data.tobytes()
+        if not self.added or not self.added_pattern.search(raw):
+            return word_cuts(data, offsets)
+        spans = [m.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in self.added_pattern.finditer(raw, a, b)]
+        starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+        cuts = word_cuts(data, np.unique(np.concatenate([offsets, starts, ends])))
+        token = np.searchsorted(starts, cuts, "left") - 1  # the last one that starts before the cut
+        return cuts[(token < 0) | (cuts >= np.append(ends, 0)[token])]
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         # Words with their space stay apart in a joined text (0), others when a
@@ -132,7 +155,7 @@ class WordEncoder:
         """The ids of all texts, each closed by ``end_id``, and where each
         text's ids start (with the end of the last one)."""
         data, offsets = flat(column)
-        cuts = word_cuts(data, offsets)
+        cuts = self._cuts(data, offsets)
         starts, ends = cuts[:-1], cuts[1:]
         hashes = span_hashes(data, starts, ends)
         if len(self.known) > KNOWN_WORDS:
