@@ -5,11 +5,11 @@ embedding) turns the edit distance of two windows into a Hamming distance: it
 copies the word it stands on, then stays or moves on by a coin that the word
 and the step decide, so two walks meet again behind an edit. Keys made of a few
 sampled steps are then equal for similar windows with a good chance. WALKS
-times SAMPLES keys per window, and every window of an item, reach the wanted
-recall.
+times SAMPLES keys per window, and every window of an item, find at least
+RECALL of the passages that have as many random edits as are allowed.
 
-An item's windows all have one size, the largest power of two that fits well;
-a document is cut into windows of each size that the items have, a quarter of
+An item's windows all have one size, the largest power of two that fits well
+and has few edits to expect, so a long item gets many tries; a document is cut into windows of each size that the items have, a quarter of
 a window apart. Windows with an equal key are verified by the exact edit
 distance between the whole item and the passage.
 
@@ -34,15 +34,21 @@ from areastat.llm.text import hashed_words, id_and_text, map_texts, mix, seeds,
 MIN_WORDS = 5
 #: Edits (added, lost or changed words) that a leak may have, per item word.
 TOLERANCE = 0.1
+#: The share of passages with all allowed edits that is found at least, and the
+#: edits that a window may be expected to hold for that (measured, for WALKS,
+#: SAMPLES and SYMBOLS as below and windows a quarter apart).
+RECALL = 0.95
+WINDOW_EDITS = 1.6
 WALKS, SAMPLES, SYMBOLS = 3, 3, 4
 BLOCK_BYTES = 2_000_000
 
 
-def window_size(words: int) -> int:
+def window_size(words: int, tolerance: float = TOLERANCE) -> int:
     """The largest power of two whose windows, dealt a quarter apart, fall at
-    least once inside a passage of so many words."""
+    least once inside a passage of so many words, and are expected to hold at
+    most WINDOW_EDITS edits."""
     size = 4
-    while 2 * size + 2 * size // 4 - 1 <= words:
+    while 2 * size + 2 * size // 4 - 1 <= words and 2 * size * tolerance <= WINDOW_EDITS:
         size *= 2
     return size
 
@@ -96,7 +102,7 @@ class LeakIndex:
 
     def __post_init__(self) -> None:
         lengths = np.diff(self.starts)
-        size = np.array([window_size(int(n)) for n in lengths], np.int64)
+        size = np.array([window_size(int(n), self.tolerance) for n in lengths], np.int64)
         parts = []
         self.sizes = np.unique(size[lengths >= MIN_WORDS]).tolist()
         for wide in self.sizes:
