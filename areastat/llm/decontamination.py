@@ -1,6 +1,8 @@
 """Benchmark decontamination: find benchmark passages in documents.
 
-Texts are compared as sequences of lower-cased words. A random walk (the CGK
+Texts are compared as sequences of lower-cased words; in scripts without spaces
+each character counts as a word. Items below MIN_WORDS are found as exact copies
+only, by a hash of all their words. For the others edits count: a random walk (the CGK
 embedding) turns the edit distance of two windows into a Hamming distance: it
 copies the word it stands on, then stays or moves on by a coin that the word
 and the step decide, so two walks meet again behind an edit. Keys made of a few
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from areastat.llm.text import hashed_words, id_and_text, map_texts, mix, seeds, segments, slices
 
-#: Items with fewer words are everyday phrases, not leaks.
+#: Items with fewer words would turn into other phrases by a single edit.
 MIN_WORDS = 5
 #: Edits (added, lost or changed words) that a leak may have, per item word.
 TOLERANCE = 0.1
@@ -76,6 +78,14 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return mix(keys + seeds(WALKS * SAMPLES, size)[:, None]).T
 
 
+def run_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A key of the ``length`` words from each start."""
+    keys = words[starts]
+    for place in range(1, length):
+        keys = mix(keys) + words[starts + place]
+    return keys
+
+
 def fewest_edits(items: np.ndarray, lengths: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Exact edit distance of each item (a padded row of words) to the best
     matching stretch of its passage, for many pairs at once."""
@@ -116,11 +126,30 @@ class LeakIndex:
         self.keys, self.item, self.offset = self.keys[order], self.item[order], self.offset[order]
         self.known = np.zeros(1 << 22, bool)
         self.known[self.keys.astype(np.uint64) >> np.uint64(42)] = True
+        self.short = []
+        for length in range(1, MIN_WORDS):
+            item = np.flatnonzero(lengths == length)
+            if len(item):
+                keys = run_keys(self.words, self.starts[item], length)
+                order = np.argsort(keys, kind="stable")
+                self.short.append((length, keys[order], item[order]))
+
+    def exact_copies(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Row, item and first word of every copy of an item below MIN_WORDS."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length, known, item in self.short:
+            row, place = segments(np.maximum(np.diff(rows) - length + 1, 0))
+            starts = rows[row] + place
+            keys = run_keys(words, starts, length)
+            low = np.searchsorted(known, keys)
+            hit, place = segments(np.searchsorted(known, keys, "right") - low)
+            found.append(np.column_stack([row[hit], item[low[hit] + place], starts[hit]]))
+        return np.concatenate(found)
 
     def leaks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Row, item, edits and first word of every leak in a text column; the
         best one for each row and item."""
-        words, rows = hashed_words(column)
+        words, rows = hashed_words(column, part_unspaced=True)
         found = [np.zeros((0, 3), np.int64)]
         for wide in self.sizes:
             step = max(wide // 4, 1)
@@ -150,7 +179,8 @@ class LeakIndex:
             places = self.starts[item][:, None] + np.arange(n.max())
             edits[group] = fewest_edits(self.words[np.minimum(places, len(self.words) - 1)], n, passages)
         good = edits <= allowed[pairs[:, 1]]
-        pairs, edits = pairs[good], edits[good]
+        copies = self.exact_copies(words, rows)
+        pairs, edits = np.concatenate([pairs[good], copies]), np.concatenate([edits[good], np.zeros(len(copies), np.int64)])
         order = np.lexsort((pairs[:, 2], edits, pairs[:, 1], pairs[:, 0]))
         pairs, edits = pairs[order], edits[order]
         first = np.flatnonzero(np.any(np.diff(pairs[:, :2], axis=0, prepend=-1) != 0, axis=1))
@@ -166,17 +196,17 @@ def indexes(benchmark: DataFrame, id_col: str, text_col: str, tolerance: float)
     for block in range(blocks):
         rows = items.where(F.expr(f"pmod(xxhash64(text), {blocks}) = {block}")).distinct().toArrow().combine_chunks()
         if rows.num_rows:
-            words, starts = hashed_words(rows["text"].combine_chunks())
+            words, starts = hashed_words(rows["text"].combine_chunks(), part_unspaced=True)
             yield LeakIndex(words, starts, tolerance), rows["item_id"].combine_chunks()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = TOLERANCE, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Documents that hold a benchmark item, word for word or with few edits.
+    """Documents that hold a benchmark item, word for word or, from MIN_WORDS on, with few edits.
 
     One row per document row and item: ``doc_id``, ``item_id``, ``edits``,
     ``item_words`` and ``first_word`` (where the passage starts). Null and
-    empty texts hold nothing; items below MIN_WORDS are left out.
+    empty texts hold nothing. Each character of a script without spaces is a word.
     """
     docs = id_and_text(docs, id_col, text_col)
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id "

@@ -65,13 +65,38 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every run without ASCII white space, and the
-    first word of each row (with the number of words at the end)."""
+def _unspaced() -> np.ndarray:
+    """The first two bytes (as 256 * first + second) of the characters of scripts
+    that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese."""
+    found = np.zeros(1 << 16, bool)
+    for low, high in ((0x0E00, 0x0F00), (0x1000, 0x1080), (0x1780, 0x1800), (0x2E80, 0xA000), (0xF900, 0xFB00), (0xFF00, 0xFFC0),
+                      (0x20000, 0x40000)):
+        for point in range(low, high, 64):
+            first, second, *_ = chr(point).encode()
+            found[256 * first + second] = True
+    return found
+
+
+UNSPACED = _unspaced()
+
+
+def unspaced_cuts(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces start and end."""
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    lead = lead[UNSPACED[data[lead].astype(np.int64) * 256 + data[lead + 1]]]
+    return np.concatenate([lead, lead + np.where(data[lead] >= 0xF0, 4, 3)])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every run without ASCII white space, also parted
+    at ``cuts``, and the first word of each row (with the number of words at
+    the end)."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~WHITE[data]
     first = np.zeros(len(data) + 1, bool)  # a row's first byte starts a word even when the row before ends in one
     first[offsets[:-1]] = True
+    if cuts is not None:
+        first[cuts] = True
     before = np.concatenate([[False], inside[:-1]])
     starts = np.flatnonzero(inside & (first | ~before))
     ends = np.flatnonzero(before & (first | ~inside))
@@ -97,12 +122,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
                + (ends - starts).astype(np.uint64))
 
 
-def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(column: pa.Array, part_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column (A-Z lower-cased), and the first
-    word of each row (with the number of words at the end)."""
+    word of each row (with the number of words at the end). With
+    ``part_unspaced`` each character of a script without spaces is a word."""
     data, offsets = flat(column)
     data = LOWER[data]
-    starts, ends, rows = word_spans(data, offsets)
+    starts, ends, rows = word_spans(data, offsets, unspaced_cuts(data) if part_unspaced else None)
     return span_hashes(data, starts, ends), rows
 
 
