@@ -22,11 +22,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share most of their five-word shingles, keep the one
-    with the smallest id. Documents without an id stay."""
-    groups = jaccard_join.near_duplicate_groups(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    with_id = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return with_id.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    with the smallest id. Rows are told apart by a key of their own, as sources
+    can share ids or lack them; it is stored, so that it can't change between reads."""
+    folder = new_run_folder(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    keyed = spark.read.parquet(f"{folder}/rows")
+    groups = jaccard_join.near_duplicate_groups(keyed, words=5, percent=80, id_col="row_key")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"), "component_id").checkpoint()
+    members = copies.unionByName(copies.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = keyed.select("row_key", "doc_id").join(members, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    dropped = members.join(kept, "row_key", "left_anti").select("row_key")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
