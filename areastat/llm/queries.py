@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.llm import (decontamination, jaccard_join, licenses, lm, piece_sampling, quality, secrets, token_files,
-                          top_k)
+from areastat.llm import (decontamination, filter_audit, jaccard_join, licenses, lm, piece_sampling, quality, secrets,
+                          token_files, top_k, whitening)
 from areastat.session import new_run_folder
 
 
@@ -90,3 +90,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all vectors."""
     return top_k.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), F.col("lang"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 16 leading components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
