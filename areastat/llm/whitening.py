@@ -14,6 +14,7 @@ passes; the corrections widen the search space.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -128,6 +129,7 @@ class FitList:
     """Each distinct vector once, in stored blocks of rows, with their number and sums."""
 
     blocks: DataFrame
+    tasks: int
     width: int
     rows: int
     sums: np.ndarray
@@ -146,25 +148,28 @@ class FitList:
                 yield pa.record_batch({"block": pa.array([np.concatenate(held).tobytes()], pa.binary())})
 
         blocks = vectors.select("x").distinct().mapInArrow(pack, "block binary").checkpoint()
-        count = lambda x: np.append(x.sum(0), len(x))
-        totals = cls(blocks, width, 0, np.zeros(width))._summed(count, "long").astype(np.int64)
-        return cls(blocks, width, int(totals[-1]), totals[:-1])
+        tasks = blocks.rdd.getNumPartitions()
+        totals = cls(blocks, tasks, width, 0, np.zeros(width))._summed(lambda x: np.append(x.sum(0), len(x)), np.int64)
+        return cls(blocks, tasks, width, int(totals[-1]), totals[:-1])
 
-    def _summed(self, work: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-        """The sum over all blocks of an array that ``work`` makes of each."""
+    def _summed(self, work: Callable[[np.ndarray], np.ndarray], kind: type = np.float64) -> np.ndarray:
+        """The sum over all blocks of an array that ``work`` makes of each. Tasks
+        sum their blocks, a few more tasks sum these, and the driver the rest."""
         width = self.width
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                for block in batch["block"]:
-                    part = work(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, width)).ravel()
-                    total = part if total is None else total + part
-            if total is not None:
-                yield pa.record_batch({"cell": pa.array(np.arange(len(total)), pa.int32()), "value": pa.array(total)})
+        def total(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            found = None
+            for array in arrays:
+                found = array if found is None else found + array
+            if found is not None:
+                yield pa.record_batch({"total": pa.array([found.tobytes()], pa.binary())})
 
-        cells = self.blocks.mapInArrow(run, f"cell int, value {kind}").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-        return cells.sort_values("cell")["value"].to_numpy()
+        read = lambda batches, of: (np.frombuffer(x.as_buffer(), of) for batch in batches for x in batch[0])
+        each = self.blocks.mapInArrow(lambda batches: total(
+            work(x.reshape(-1, width)).ravel() for x in read(batches, np.int64)), "total binary")
+        few = each.repartition(math.isqrt(self.tasks) + 1).mapInArrow(
+            lambda batches: total(read(batches, kind)), "total binary")
+        return sum(np.frombuffer(row["total"], kind) for row in few.collect())
 
     def product(self, columns: np.ndarray) -> np.ndarray:
         """The covariance of the vectors times ``columns``, in one pass."""
@@ -174,12 +179,12 @@ class FitList:
             centred = (rows * x - sums) / rows
             return centred.T @ (centred @ columns)
 
-        return self._summed(work, "double").reshape(columns.shape) / rows
+        return self._summed(work).reshape(columns.shape) / rows
 
     def variance(self) -> float:
         """The sum of all components' variances."""
         rows, sums = self.rows, self.sums
-        return float(self._summed(lambda x: np.array([(((rows * x - sums) / rows) ** 2).sum()]), "double")[0]) / rows
+        return float(self._summed(lambda x: np.array([(((rows * x - sums) / rows) ** 2).sum()]))[0]) / rows
 
 
 def whiten(vectors: DataFrame, components: int = 16, scale: float = 64, id_col: str = "vec_id",
