@@ -80,7 +80,9 @@ class Ranker:
     threshold: float
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        value = ((x - self.center) / self.scale) @ self.weights - self.threshold
+        value = np.full(len(x), -self.threshold)
+        for column, weight in zip(((x - self.center) / self.scale).T, self.weights):
+            value += column * weight  # in one order for all rows, so that equal texts score alike
         return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
 
