@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.llm.components import connected_components
-from areastat.llm.text import SLICE_BYTES, hashed_words, id_and_text, map_texts, mix, seeds, segments
+from areastat.llm.text import SLICE_BYTES, SLICE_ROWS, hashed_words, id_and_text, map_texts, mix, seeds, segments
 from areastat.session import shared_folder
 
 MISS = 1e-9
@@ -52,6 +52,10 @@ def key_plan(percent: int) -> tuple[int, int]:
 def gram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each row, sorted by hash, and where each row's
     set starts. Fewer words than ``words`` make one n-gram; none, an empty set."""
+    if len(column) >= 1 << 16:  # more rows than fit above the n-gram hash
+        half = len(column) // 2
+        (grams, starts), (more, further) = (gram_sets(part, words) for part in (column[:half], column[half:]))
+        return np.concatenate([grams, more]), np.concatenate([starts, len(grams) + further[1:]])
     hashes, rows = hashed_words(column)
     lengths = np.diff(rows)
     row, place = segments(lengths)
@@ -196,16 +200,16 @@ def _unit_links(words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size, last = 0, None
+        size, count, last = 0, 0, None
         for batch in batches:
             units = batch["unit"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(units)) + 1), len(units)]
             for i, j in zip(cuts[:-1], cuts[1:]):
-                if size > SLICE_BYTES and units[i] != last:
+                if (size > SLICE_BYTES or count > SLICE_ROWS) and units[i] != last:
                     yield solve(pa.Table.from_batches(held))
-                    held, size = [], 0
+                    held, size, count = [], 0, 0
                 held.append(part := batch.slice(i, j - i))
-                size, last = size + part["text"].nbytes, units[j - 1]
+                size, count, last = size + part["text"].nbytes, count + j - i, units[j - 1]
         if held:
             yield solve(pa.Table.from_batches(held))
 
