@@ -30,6 +30,10 @@ SPACE = "▁"
 #: Stands for a space mark that is part of a text; no valid text holds it.
 LITERAL = "\ud800"
 HASH_BASE = np.uint64(0xD1342543DE82EF95)
+#: Text that is encoded at once; its lattice takes about a hundred times as much memory.
+SLICE_BYTES = 500_000
+#: Words with more characters (text without spaces) are cut where no piece crosses.
+LONG_WORD = 64
 #: A word, with the spaces before it.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -136,6 +140,17 @@ class PieceSampler:
         first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64))])
         joined = "".join(words)
         end, begin, piece, word = self.lattice(joined, first)
+        if np.diff(first).max() > LONG_WORD:
+            # All ways through a long word meet where no piece crosses, so its parts
+            # can be walked side by side like words.
+            crossed = np.cumsum(np.bincount(begin + 1, minlength=first[-1] + 2) - np.bincount(end, minlength=first[-1] + 2))[:first[-1] + 1]
+            cuts = (crossed == 0) & np.append(np.repeat(np.diff(first) > LONG_WORD, np.diff(first)), True)
+            cuts[first] = True
+            parts = np.flatnonzero(cuts)
+            low = np.searchsorted(parts, first)
+            whole, place = segments(np.diff(low)[which])
+            which, text, first = low[which][whole] + place, text[whole], parts
+            word = np.searchsorted(first, end, "left") - 1
         share = self.shares(end, begin, piece, word, first)
         options = np.searchsorted(end, np.arange(first[-1] + 2))  # where the pieces that end at a position start
 
@@ -211,7 +226,7 @@ def encode_texts(docs: DataFrame, model_file: str, sharpness: float = 1.0, id_co
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": _columns(_sampler(model, sharpness), batch)[2]})
 
-    return map_texts(docs, encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>")
+    return map_texts(docs, encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>", most=SLICE_BYTES)
 
 
 def encode_and_check(docs: DataFrame, model_file: str, sharpness: float = 1.0, id_col: str = "doc_id",
@@ -228,7 +243,8 @@ def encode_and_check(docs: DataFrame, model_file: str, sharpness: float = 1.0, i
         return pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": column, "n_pieces": pa.array([len(x) for x in ids], pa.int64()),
                                 "lossless": pa.array(same)})
 
-    return map_texts(docs, encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>, n_pieces long, lossless boolean")
+    return map_texts(docs, encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>, n_pieces long, "
+                                   "lossless boolean", most=SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -43,13 +43,13 @@ BASE = np.uint64(0xD1342543DE82EF95)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each piece holds about SLICE_BYTES of text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each piece holds about ``most`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         size = pc.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        piece = np.maximum(np.cumsum(size) // SLICE_BYTES, np.arange(len(size)) // SLICE_ROWS)
+        piece = np.maximum(np.cumsum(size) // most, np.arange(len(size)) // SLICE_ROWS)
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(size)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
@@ -103,22 +103,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None =
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-_powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
-
-
-def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), base)
-        steps[0] = 1
-        _powers[kind] = np.multiply.accumulate(steps)
-    return _powers[kind][:n]
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps, out=steps)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span, from one running polynomial sum."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _power("up", BASE, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _power("down", BASE_INVERSE, len(data) + 1)[starts]
+    np.multiply(BYTE_VALUES[data], _powers(BASE, len(data)), out=total[1:])
+    np.cumsum(total, out=total)
+    return mix((total[ends] - total[starts]) * _powers(BASE_INVERSE, len(data) + 1)[starts]
                + (ends - starts).astype(np.uint64))
 
 
@@ -139,10 +135,10 @@ def segments(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch] | pa.RecordBatch],
-              schema: str, text: str = "text") -> DataFrame:
+              schema: str, text: str = "text", most: int = SLICE_BYTES) -> DataFrame:
     """Run ``work`` over bounded slices of the rows, in parallel."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, text):
+        for piece in slices(batches, text, most):
             yield work(piece)
 
     return df.mapInArrow(run, schema)
