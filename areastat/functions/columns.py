@@ -42,6 +42,24 @@ def extract_year(label: ColumnOrName) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
+#: The year before the first one of each Japanese era.
+ERAS = {"明治": 1867, "大正": 1911, "昭和": 1925, "平成": 1988, "令和": 2018}
+
+
+def period_year(label: ColumnOrName) -> Column:
+    """The western year of a period label.
+
+    Full-width digits count as digits. The first four digits in a row are the year;
+    failing that, the first era name with a number (or 元, the first year) behind it:
+    '令和2年' gives 2020 and '平成元年' 1989. Other labels give NULL.
+    """
+    plain = F.translate(_col(label), "０１２３４５６７８９", "0123456789")
+    era = f"({'|'.join(ERAS)})([0-9]+|元)"
+    number = F.regexp_extract(plain, era, 2)
+    before = F.coalesce(*[F.when(F.regexp_extract(plain, era, 1) == name, year) for name, year in ERAS.items()])
+    return F.coalesce(extract_year(plain), before + F.when(number == "元", 1).otherwise(number.try_cast("int")))
+
+
 # An ASCII decimal number: optional sign, digits that may hold single
 # underscores between digits, optional fraction and exponent; surrounding
 # white space is ignored.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areastat.functions import period_year
+
 SERIES_KEY = ["stats_data_id", "tab", "cat01", "area"]
 PREFECTURE_SUFFIX = "000"
 NATION_AREA = "00000"
@@ -101,3 +103,43 @@ def distinct_areas(staged: DataFrame) -> DataFrame:
     """
     triples = reported(staged).select("stats_data_id", "cat01", "area").distinct()
     return triples.groupBy("stats_data_id", "cat01").agg(F.count(F.lit(1)).alias("areas"))
+
+
+def value_outliers(staged: DataFrame, k: float = 3) -> DataFrame:
+    """Areas whose value lies more than ``k`` median deviations from the median of
+    the other areas' values of the same table, measure, indicator and period.
+
+    The national total takes no part. Both medians are exact; an even group's is the
+    mean of its middle values. Where most values are equal the deviation is 0; then
+    every other value is returned, without a score. A group has one row per area, so
+    one exchange serves both medians.
+    """
+    group = Window.partitionBy("stats_data_id", "tab", "cat01", "time")
+    rows = (reported(staged).where(F.col("area") != NATION_AREA)
+            .select("stats_data_id", "tab", "cat01", "time", "area", "value", F.median("value").over(group).alias("median")))
+    distance = F.abs(F.col("value") - F.col("median"))
+    measured = rows.withColumn("distance", distance).withColumn("mad", F.median("distance").over(group))
+    return (measured.where(F.col("distance") > k * F.col("mad"))
+            .withColumn("score", F.when(F.col("mad") != 0, F.col("distance") / F.col("mad"))).drop("distance"))
+
+
+def label_years(staged: DataFrame) -> DataFrame:
+    """The western year of each period label of a table, and its number of cells."""
+    labels = staged.groupBy("stats_data_id", "time", "time_name").agg(F.count(F.lit(1)).alias("cells"))
+    return labels.select("stats_data_id", "time", "time_name", period_year("time_name").alias("year"), "cells")
+
+
+def municipal_rates(latest: DataFrame, specs: DataFrame, cities: DataFrame) -> DataFrame:
+    """Latest municipal values per 1,000 residents and per square kilometre.
+
+    ``cities`` has the census ``population`` and ``area_sqm`` by prefecture and city
+    code. Values without a census row stay, without rates; a divisor of 0 gives none.
+    """
+    # table_specs is configuration, one row per configured table.
+    municipal = latest.join(F.broadcast(specs.where("area_level = 'municipal'").select("stats_data_id")), "stats_data_id", "left_semi")
+    census = cities.select(F.struct("prefecture_code", "city_code").alias("place"), "population", (F.col("area_sqm") / 1_000_000).alias("area_km2"))
+    place = F.struct(F.substring("area", 1, 2).alias("prefecture_code"), F.expr("substring(area, 3)").alias("city_code"))
+    per = lambda value, divisor: F.when(F.col(divisor) != 0, value / F.col(divisor))
+    return municipal.withColumn("place", place).join(census, "place", "left").select(
+        "stats_data_id", "tab", "cat01", "area", "time", "value", "population", "area_km2",
+        per(F.col("value") * 1000, "population").alias("per_1000_residents"), per(F.col("value"), "area_km2").alias("per_km2"))

@@ -180,7 +180,7 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame, target: DataFrame |
     columns ranking rows of one batch; tables without merge keys hold the kept
     rows of their last batch. ``target`` is the current content (observation
     columns plus ``table_name``); a landed row never replaces a row from a
-    later batch, so a batch delivered again changes nothing. Rows already
+    later batch, so a batch delivered again changes nothing, with merge keys or without. Rows already
     loaded from a batch that continues in ``cells`` compete with its new rows
     by the same ranking. ``marks`` are precomputed ``batch_marks``. ``cells`` may
     lack the columns that rank last; the others' values stay the same.
@@ -215,8 +215,13 @@ def apply_landed_batches(cells: DataFrame, specs: DataFrame, target: DataFrame |
     newer = target.select(*key, F.col("landed_at").alias("_t_at"))
     stale = _key_match(winners, newer, key) & (winners["landed_at"] < newer["_t_at"])
     effective = winners.join(newer, stale, "left_anti")
-    replaced_tables = configured.where(~F.col("merged")).select("stats_data_id").distinct()
-    remaining = target.join(replaced_tables, "stats_data_id", "left_anti")
+    # A table without merge keys is replaced, unless it holds a later batch already.
+    stored = target.groupBy("stats_data_id").agg(F.max("landed_at").alias("_stored_at"))
+    arrived = (configured.where(~F.col("merged")).groupBy("stats_data_id").agg(F.max("landed_at").alias("_arrived_at"))
+               .join(stored, "stats_data_id", "left"))
+    older = F.col("_arrived_at") < F.col("_stored_at")  # one row per configured table on both sides
+    effective = effective.join(F.broadcast(arrived.where(older)), "stats_data_id", "left_anti")
+    remaining = target.join(F.broadcast(arrived.where(~F.coalesce(older, F.lit(False)))), "stats_data_id", "left_anti")
     return upsert(remaining.select(cols), effective.select(cols), key)
 
 

@@ -4,14 +4,17 @@ Stages run in order and a failing stage stops the run; tables written by
 earlier stages stay. Every relation is written even when a coverage check
 reports rows; the run then reports the failure after writing its report.
 
-Run it with ``python -m areastat.plans.daily LANDED_FOLDER [WAREHOUSE]``; the
-exit status is 1 when a coverage check returns rows.
+Run it with ``python -m areastat.plans.daily LANDED_FOLDER [WAREHOUSE] [--as-of DATE]``.
+Metadata is refreshed for tables updated in the days before the date, today by default.
+The exit status is 1 when a coverage check returns rows.
 """
 
 from __future__ import annotations
 
+import argparse
 import sys
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,12 +145,15 @@ def materialize_with_docs_job(spark: SparkSession, base: str, warehouse: str | N
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) < 2:
-        print(__doc__)
-        return 2
+    parser = argparse.ArgumentParser(description="Refresh, publish and check all relations.")
+    parser.add_argument("landed", help="folder of the landed tables")
+    parser.add_argument("warehouse", nargs="?", help="folder of the stored tables; a new one by default")
+    parser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day of the run, yyyy-mm-dd; today by default")
+    parser.add_argument("--days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="look-back for updated tables")
+    wanted = parser.parse_args(argv[1:])
     spark = build_session()
-    store = store_for(spark, argv[2] if len(argv) > 2 else None, "daily_build")
-    result = run_daily_build(spark, argv[1], store)
+    store = store_for(spark, wanted.warehouse, "daily_build")
+    result = run_daily_build(spark, wanted.landed, store, wanted.as_of.isoformat(), wanted.days)
     result.report.show(100, truncate=False)
     if result.failed_checks:
         print(f"coverage checks returned rows: {', '.join(result.failed_checks)}", file=sys.stderr)

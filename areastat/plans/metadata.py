@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areastat.operators import catalog as cat
 from areastat.operators.hierarchy import item_paths
 from areastat.operators.merge import upsert
-from areastat.operators.metadata import item_changes, response_winners, table_axis_profile
+from areastat.operators.metadata import fetch_plan, item_changes, response_winners, shared_code_lists, table_axis_profile
 from areastat.plans.catalog import DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS, flattened_catalog
 from areastat.plans.common import store_for
 from areastat.schemas import META_ITEM_COLUMNS, META_ITEMS, META_KEY
@@ -125,6 +125,17 @@ def item_hierarchy_paths_job(spark: SparkSession, base: str) -> DataFrame:
     return item_paths(Landed(spark, base).meta_items)
 
 
+def shared_code_lists_job(spark: SparkSession, base: str) -> DataFrame:
+    """Axes of different tables that use the same list of items."""
+    return shared_code_lists(Landed(spark, base).meta_items)
+
+
+def metadata_fetch_plan_job(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog tables whose metadata is missing or older than their last update."""
+    landed = Landed(spark, base)
+    return fetch_plan(flattened_catalog(spark, base), landed.meta_responses, landed.meta_items)
+
+
 # Reference SQL (DuckDB dialect, landed tables as views under their names),
 # used by the tests to check the Spark plans.
 

@@ -8,10 +8,13 @@ from pyspark.sql import types as T
 
 from areastat import schemas
 from areastat.operators import analytics, marts, quality
+from areastat.operators.downloads import download_gaps
+from areastat.operators.history import revision_history
 from areastat.operators.merge import (
     apply_landed_batches, merge_all_batches, pick_latest, replace_with_latest_batch, upsert,
 )
 from areastat.operators.staging import stage_observations
+from areastat.plans.boundaries import area_measures_by_city_job
 from areastat.plans.catalog import item_catalog_frame
 from areastat.plans.common import store_for
 from areastat.sinks.store import TableStore
@@ -184,6 +187,33 @@ def approx_distinct_areas_job(spark: SparkSession, base: str) -> DataFrame:
     return analytics.distinct_areas(staged_observations(spark, base))
 
 
+def indicator_outliers_job(spark: SparkSession, base: str, k: float = 3) -> DataFrame:
+    """Areas whose value lies far from the other areas' values."""
+    return analytics.value_outliers(staged_observations(spark, base), k)
+
+
+def period_label_years_job(spark: SparkSession, base: str) -> DataFrame:
+    """The western year of every period label, era years included."""
+    return analytics.label_years(staged_observations(spark, base))
+
+
+def municipal_indicator_rates_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest municipal values related to census residents and area."""
+    return analytics.municipal_rates(indicator_latest_value_job(spark, base), Landed(spark, base).table_specs,
+                                     area_measures_by_city_job(spark, base))
+
+
+def observation_revision_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed revision of each cell, with the span in which it was current."""
+    landed = Landed(spark, base)
+    return revision_history(landed.observation_cells, landed.table_specs)
+
+
+def observation_download_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per table and day, announced cells that no landed page covers."""
+    return download_gaps(Landed(spark, base).data_responses)
+
+
 def unparsed_value_audit_job(spark: SparkSession, base: str) -> DataFrame:
     return quality.unparsed_values(loaded_observations(spark, base, info=False))
 

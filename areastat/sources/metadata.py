@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +17,15 @@ _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 OK_STATUS = 0
 
 
+def response_status() -> Column:
+    """The status of a response's ``body``; NULL for a missing or unreadable one."""
+    return F.from_json("body", _STATUS).getField("GET_META_INFO").getField("RESULT").getField("STATUS")
+
+
 def metadata_status_filter(responses: DataFrame, accepted=(OK_STATUS,)) -> DataFrame:
     """Responses whose status is accepted (OK by default); all others,
     including missing envelopes and unparsable bodies, are dropped silently."""
-    status = F.from_json("body", _STATUS).getField("GET_META_INFO").getField("RESULT").getField("STATUS")
-    return responses.where(status.isin(*accepted))
+    return responses.where(response_status().isin(*accepted))
 
 
 def metadata_ingest(responses: DataFrame) -> DataFrame:
