@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 4096
 VECTOR_BLOCK = 8192
-#: Shares of each list that are read before the scores left are resolved.
-DEPTHS = (0.25, 0.5)
+#: Shares of each list that are read, one after the other, until no outsider can
+#: qualify. At the end of the lists the bounds are the scores.
+DEPTHS = (0.25, 0.5, 0.75, 1.0)
 QUERIES_AT_ONCE = 512
 
 
@@ -65,8 +66,8 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         for share in DEPTHS if kind is not object and len(vectors) > 2 * k else ():
             depth = int(len(vectors) * share)
             from_top, from_bottom = place >= len(vectors) - depth, place < depth
-            edge_top = np.take_along_axis(vectors, rising[[len(vectors) - depth - 1]], 0)
-            edge_bottom = np.take_along_axis(vectors, rising[[depth]], 0)
+            edge_top = np.take_along_axis(vectors, rising[[max(len(vectors) - depth - 1, 0)]], 0)
+            edge_bottom = np.take_along_axis(vectors, rising[[min(depth, len(vectors) - 1)]], 0)
             least = up @ np.where(from_top, vectors, low).T + down @ np.where(from_bottom, vectors, high).T
             most = up @ np.where(from_top, vectors, edge_top).T + down @ np.where(from_bottom, vectors, edge_bottom).T
             least[~other] = -np.inf
@@ -111,8 +112,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64,
     asked = _pack(queries, query_blocks).withColumn("number", F.monotonically_increasing_id())
     asked = asked.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), F.col("width").alias("query_width"),
                          F.expr("int(shiftrightunsigned(number, 33))").alias("block"))
-    stored = _pack(clean, max(1, math.ceil(sizes["n"] / VECTOR_BLOCK))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    # Each pair of a query block and a vector block has a key of its own, so the
+    # pairs are spread over all tasks.
+    vector_blocks = max(1, math.ceil(sizes["n"] / VECTOR_BLOCK))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = asked.withColumn("part", numbers(vector_blocks))
+    stored = (_pack(clean, vector_blocks).withColumn("part", F.spark_partition_id() % vector_blocks)
+              .withColumn("block", numbers(query_blocks)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,6 +131,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64,
                 which, found, score = best_of_block(fill(queries), query_ids, fill(vectors), ids, k)
                 yield pa.record_batch({"query_id": pa.array(query_ids[which]), "vec_id": pa.array(ids[found]), "score": pa.array(score)})
 
-    found = stored.join(asked, "block").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = stored.join(asked, ["block", "part"]).mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
