@@ -4,7 +4,7 @@ A message quotes another one in lines that start with ``>``, nested quotes with
 several of them. Each quoted passage (the lines of one level that stand
 together) is normalised and hashed, and so are each message's own text and its
 single lines. Joining the hashes links a message to the one that it answers:
-among the messages that first said a directly quoted passage, the latest.
+the latest earlier one that said a directly quoted passage.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.llm.text import flat, map_texts, span_hashes
@@ -85,10 +85,12 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     parsed = map_texts(messages, parse, f"conv_id {kinds[conversation_col]}, turn {kinds[turn_col]}, role {kinds[role_col]}, "
                                         "text string, said array<long>, quoted array<long>").checkpoint()
     asked = parsed.select("conv_id", "turn", F.explode("quoted").alias("passage"))
-    first = (parsed.select("conv_id", "turn", F.explode("said").alias("passage"))
-             .groupBy("conv_id", "passage").agg(F.min("turn").alias("source")))
-    links = (asked.join(first, ["conv_id", "passage"]).where("source < turn")
-             .groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to")))
+    # Sorted by turn, each quote follows all that was said before it.
+    said = parsed.select("conv_id", "turn", F.explode("said").alias("passage"), F.col("turn").alias("source"))
+    met = said.unionByName(asked.withColumn("source", F.lit(None).cast(kinds[turn_col])))
+    before = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    links = (met.withColumn("latest", F.max("source").over(before)).where("source is null and latest is not null")
+             .groupBy("conv_id", "turn").agg(F.max("latest").alias("reply_to")))
 
     # Each round doubles the length of the chain that a message knows.
     chains = links.select("conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).alias("steps")).checkpoint()
