@@ -31,11 +31,11 @@ from areastat.plans.catalog import CATALOG_TABLE, DEFAULT_AS_OF, DEFAULT_LOOKBAC
 from areastat.plans.common import store_for
 from areastat.plans.metadata import refresh_metadata
 from areastat.plans.observations import (
-    load_landed_batches, period_marks, response_batch, response_winners, write_observation_tables,
+    load_landed_batches, period_marks, response_batch, response_winners, staged_observations, write_observation_tables,
 )
 from areastat.session import build_session
 from areastat.sinks.publish import (
-    DOC_SCHEMA, RELATION_DOCS, documentation, mart_doc, materialize, with_titles,
+    DICTIONARY, DOC_SCHEMA, RELATION_DOCS, RelationDoc, dictionary, documentation, mart_doc, materialize, with_titles,
 )
 from areastat.sinks.store import TableStore
 from areastat.sources.catalog import catalog_flatten
@@ -45,6 +45,7 @@ REPORT_SCHEMA = schemas.struct_of(("relation", T.StringType()), ("kind", T.Strin
                                   ("row_count", T.LongType()))
 MARTS_TABLE = "indicator_marts"
 DOCS_TABLE = "relation_docs"
+DICTIONARY_TABLE = "data_dictionary"
 
 
 @dataclass
@@ -86,10 +87,8 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     published["item_catalog"] = (items, RELATION_DOCS["item_catalog"])
     all_marts = marts.indicator_marts(stage_observations(observations), items, specs)
     all_marts = store.write(MARTS_TABLE, all_marts, partition_by=["mart"])
-    for row in marts.mart_names(specs).select("mart").collect():
-        name = row["mart"]
-        view = materialize(spark, marts.one_mart(all_marts, name), name, mart_doc(name))
-        published[name] = (view, mart_doc(name))
+    for name, doc in mart_docs(specs).items():
+        published[name] = (materialize(spark, marts.one_mart(all_marts, name), name, doc), doc)
     spine = materialize(spark, date_spine(spark), "date_spine", RELATION_DOCS["date_spine"], store)
     published["date_spine"] = (spine, RELATION_DOCS["date_spine"])
     store.write(DOCS_TABLE, spark.createDataFrame(documentation(published), DOC_SCHEMA))
@@ -115,20 +114,30 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     return BuildResult(report, failed, published)
 
 
+def mart_docs(specs: DataFrame) -> dict[str, RelationDoc]:
+    """The documentation of each configured mart."""
+    rows = specs.join(marts.mart_names(specs), "stats_data_id").select("mart", "description", "area_level").collect()
+    return {r["mart"]: mart_doc(*r) for r in sorted(rows)}
+
+
 def open_published(spark: SparkSession, store: TableStore) -> DataFrame:
     """Make the relations of the last build readable by name in this session.
     Returns their stored documentation, one row per column."""
     docs = store.read(DOCS_TABLE, DOC_SCHEMA)
+    open_relations(spark, store, [r["relation"] for r in docs.select("relation").distinct().collect()])
+    return docs
+
+
+def open_relations(spark: SparkSession, store: TableStore, names: list[str]) -> None:
+    """Make stored relations readable by name in this session, with their column titles."""
     all_marts = store.read(MARTS_TABLE)
-    for row in docs.select("relation").distinct().collect():
-        name = row["relation"]
+    for name in names:
         if store.exists(name):
             relation = store.read(name)
         else:
             relation = marts.one_mart(all_marts, name)
         titles = RELATION_DOCS.get(name, mart_doc(name)).titles
         with_titles(relation, titles).createOrReplaceTempView(name)
-    return docs
 
 
 def daily_build_job(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
@@ -144,6 +153,36 @@ def materialize_with_docs_job(spark: SparkSession, base: str, warehouse: str | N
     return store.read(DOCS_TABLE, DOC_SCHEMA)
 
 
+def publish_relations(spark: SparkSession, base: str, store: TableStore) -> None:
+    """Store the published relations as the landed tables give them, and their
+    dictionary: columns, titles, descriptions, tags and whether they are published."""
+    landed = Landed(spark, base)
+    staged = staged_catalog(spark, base)
+    items = store.write("item_catalog", cat.item_catalog(landed.meta_items, staged))
+    relations = {"stats_catalog": store.write("stats_catalog", cat.stats_catalog(staged, landed.meta_items, sort=False)),
+                 "item_catalog": items, SMALL_AREA_TABLE: store.write(SMALL_AREA_TABLE, small_areas(spark, base))}
+    published = {name: (df, RELATION_DOCS[name]) for name, df in relations.items()}
+    all_marts = store.write(MARTS_TABLE, marts.indicator_marts(staged_observations(spark, base), items, landed.table_specs), ["mart"])
+    published |= {name: (marts.one_mart(all_marts, name), doc) for name, doc in mart_docs(landed.table_specs).items()}
+    store.write(DICTIONARY_TABLE, spark.createDataFrame(dictionary(published), DICTIONARY))
+
+
+def published_data_dictionary_job(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Publish all relations, open them by name in a new session, and return the
+    dictionary that it finds: one row per relation and column."""
+    root = store_for(spark, warehouse, "dictionary").root
+    publish_relations(spark, base, TableStore(spark, root))
+    later = spark.newSession()
+    return open_dictionary(later, TableStore(later, root))
+
+
+def open_dictionary(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Make all stored relations readable by name; returns their dictionary."""
+    found = store.read(DICTIONARY_TABLE, DICTIONARY)
+    open_relations(spark, store, [r["relation"] for r in found.select("relation").distinct().collect()])
+    return found
+
+
 def main(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(description="Refresh, publish and check all relations.")
     parser.add_argument("landed", help="folder of the landed tables")

@@ -9,8 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from areastat import schemas
 from areastat.schemas import strings
 from areastat.sinks.store import TableStore
 
@@ -23,6 +24,8 @@ class RelationDoc:
     kind: str
     description: str
     titles: dict[str, str] = field(default_factory=dict)
+    tags: tuple[str, ...] = ()
+    published: bool = True
 
 
 _MART_TITLES = {
@@ -39,27 +42,30 @@ RELATION_DOCS: dict[str, RelationDoc] = {
         "main_category": "main field", "sub_category_code": "sub field code",
         "sub_category": "sub field", "collect_area": "collection area", "cycle": "cycle",
         "survey_date": "survey date", "updated_date": "updated date",
-        "class_names": "classification axis names"}),
+        "class_names": "classification axis names"}, ("statistical tables", "catalog")),
     "item_catalog": RelationDoc(TABLE, "Classification items of the regional-indicator tables.", {
         "table_title": "table title", "stats_data_id": "table id", "class_id": "axis id",
         "class_name": "axis name", "class_description": "axis description",
         "item_code": "item code", "item_name": "item name", "level": "hierarchy level",
-        "unit": "unit", "parent_code": "parent item code", "add_inf": "additional information"}),
+        "unit": "unit", "parent_code": "parent item code", "add_inf": "additional information"},
+        ("regional indicators", "catalog")),
     "small_area": RelationDoc(VIEW, "Census small areas: representative land polygon of each key.", {
         "key_code": "small-area key", "prefecture_code": "prefecture code",
         "prefecture_name": "prefecture", "city_code": "city code", "city_name": "city",
         "area_name": "small-area name", "kigo_e": "polygon rank", "kigo_d": "exclave mark",
         "kigo_i": "island mark", "jinko": "population", "setai": "households",
         "x_code": "centroid longitude", "y_code": "centroid latitude",
-        "area_m2": "area in square metres", "geometry": "boundary (WKT, JGD2011 label)"}),
-    "date_spine": RelationDoc(TABLE, "One row per day, 2000 to 2030.", {"date_day": "day"}),
+        "area_m2": "area in square metres", "geometry": "boundary (WKT, JGD2011 label)"},
+        ("census", "boundaries", "small areas")),
+    "date_spine": RelationDoc(TABLE, "One row per day, 2000 to 2030.", {"date_day": "day"}, published=False),
     "indicator_marts": RelationDoc(VIEW, "Regional indicator marts with catalog item names and units.",
                                    dict(_MART_TITLES, mart="mart")),
 }
 
 
-def mart_doc(mart: str, description: str | None = None) -> RelationDoc:
-    return RelationDoc(VIEW, description or f"Indicator mart {mart}.", dict(_MART_TITLES))
+def mart_doc(mart: str, description: str | None = None, area_level: str | None = None) -> RelationDoc:
+    tags = ("regional indicators", *([area_level] if area_level else []))
+    return RelationDoc(VIEW, description or f"Indicator mart {mart}.", dict(_MART_TITLES), tags)
 
 
 def with_titles(df: DataFrame, titles: dict[str, str]) -> DataFrame:
@@ -94,3 +100,14 @@ def documentation(published: dict[str, tuple[DataFrame, RelationDoc]]) -> list[t
 
 
 DOC_SCHEMA = strings("relation", "kind", "description", "column_name", "column_title", "data_type")
+
+
+DICTIONARY = schemas.struct_of(
+    ("relation", schemas.S), ("position", T.IntegerType()), ("column_name", schemas.S), ("column_type", schemas.S), ("column_title", schemas.S),
+    ("description", schemas.S), ("tags", T.ArrayType(schemas.S)), ("published", schemas.B))
+
+
+def dictionary(published: dict[str, tuple[DataFrame, RelationDoc]]) -> list[tuple]:
+    """One DICTIONARY row per column of every relation, counted from 1."""
+    return [(name, position, f.name, f.dataType.simpleString(), doc.titles[f.name], doc.description, list(doc.tags), doc.published)
+            for name, (df, doc) in published.items() for position, f in enumerate(df.schema.fields, 1)]
