@@ -92,15 +92,17 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     links = (met.withColumn("latest", F.max("source").over(before)).where("source is null and latest is not null")
              .groupBy("conv_id", "turn").agg(F.max("latest").alias("reply_to")))
 
-    # Each round doubles the length of the chain that a message knows.
-    chains = links.select("conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).alias("steps")).checkpoint()
-    while True:
-        above = chains.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"))
-        longer = chains.join(above, ["conv_id", "top"], "left").checkpoint()
-        chains = longer.select("conv_id", "turn", F.coalesce("higher", "top").alias("top"),
-                               (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"))
-        if longer.where("higher is not null").isEmpty():
-            break
+    # Each round doubles the length of the chain that a message knows. Chains that
+    # have reached their start are only looked up from then on.
+    chains = links.select("conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).alias("steps"), F.lit(False).alias("done")).checkpoint()
+    while not chains.where("not done").isEmpty():
+        above = chains.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"),
+                              F.col("done").alias("ended"))
+        longer = chains.where("not done").join(above, ["conv_id", "top"], "left").select(
+            "conv_id", "turn", F.coalesce("higher", "top").alias("top"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.coalesce("ended", F.lit(True)).alias("done"))
+        chains = chains.where("done").unionByName(longer).checkpoint()
+    chains = chains.drop("done")
     return (parsed.drop("said", "quoted").join(links, ["conv_id", "turn"], "left").join(chains, ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("top", "turn").alias("thread"),
                     F.coalesce("steps", F.lit(0)).alias("depth")))
