@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areastat.functions import region_manifest
 from areastat.operators import measures, quality
+from areastat.operators.catchments import catchments
 from areastat.operators.staging import small_area, stage_boundaries
 from areastat.plans.common import store_for
 from areastat.sources.boundaries import boundary_scan
@@ -63,6 +64,11 @@ def population_density_by_city_job(spark: SparkSession, base: str) -> DataFrame:
     return measures.density_by_city(area_measures_by_city_job(spark, base))
 
 
+def small_area_catchments_job(spark: SparkSession, base: str, radius: float = 1000.0) -> DataFrame:
+    """Residents and households within walking distance (in metres) of each small area."""
+    return catchments(small_areas(spark, base), radius)
+
+
 def pending_boundary_files_job(spark: SparkSession, base: str) -> DataFrame:
     present = Landed(spark, base).boundary_features.select("source_file")
     return quality.pending_files(region_manifest(spark), present)

@@ -13,10 +13,12 @@ from areastat.operators.history import revision_history
 from areastat.operators.merge import (
     apply_landed_batches, merge_all_batches, pick_latest, replace_with_latest_batch, upsert,
 )
+from areastat.operators.peers import similar_areas
 from areastat.operators.staging import stage_observations
 from areastat.plans.boundaries import area_measures_by_city_job
 from areastat.plans.catalog import item_catalog_frame
 from areastat.plans.common import store_for
+from areastat.session import shared_folder
 from areastat.sinks.store import TableStore
 from areastat.sources.landed import Landed
 from areastat.sources.observations import observation_ingest
@@ -203,6 +205,14 @@ def municipal_indicator_rates_job(spark: SparkSession, base: str) -> DataFrame:
                                      area_measures_by_city_job(spark, base))
 
 
+def similar_municipalities_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For each municipality, those with the most similar latest indicators."""
+    shared_folder(spark)
+    specs = Landed(spark, base).table_specs.where("area_level = 'municipal'")
+    ids = [r["stats_data_id"] for r in specs.collect()]  # configuration, one row per table
+    return similar_areas(analytics.latest_values(stage_observations(loaded_observations(spark, base, ids, info=False))), k)
+
+
 def observation_revision_history_job(spark: SparkSession, base: str) -> DataFrame:
     """Every landed revision of each cell, with the span in which it was current."""
     landed = Landed(spark, base)
