@@ -2,7 +2,7 @@
 
 The rule patterns are compiled into one transition table (see ``automaton``).
 A text is cut behind bytes that no match can contain, and the pieces step
-through the table side by side. Only pieces in which a rule can match are then
+through the table side by side, long ones in several lanes. Only pieces in which a rule can match are then
 matched exactly, which gives the spans. A private key runs over many lines, so a
 text in which its first line is found is matched whole.
 """
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from areastat.llm.automaton import Automaton, compile_rules, run_lanes
-from areastat.llm.text import flat, id_and_text, map_texts, slices
+from areastat.llm.text import flat, id_and_text, map_texts, segments, slices
 
 KEYWORD = rb"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)"""
 #: Kind, what every match contains (for the automaton; kept short, as its states
@@ -37,6 +37,8 @@ RULES = (
 )
 KINDS = tuple(kind for kind, *_ in RULES)
 PIECE = 256
+#: A longer piece is read in lanes of this many bytes.
+LANE = 4096
 
 #: A key up to its end line. Without one before the next key begins, it is the
 #: runs of base64 that follow: long ones anywhere, shorter ones alone on a line, and a
@@ -57,6 +59,33 @@ def scanner() -> tuple[Automaton, list[re.Pattern[bytes]]]:
     return compile_rules([scan for _, scan, _, _ in RULES]), [re.compile(exact) for _, _, exact, _ in RULES]
 
 
+def rules_seen(automaton: Automaton, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """For each piece between two cuts, the rules that can match in it, as bits.
+
+    A lane starts in state 0 at first. Where the lane before it ended elsewhere, it is
+    read again from there, until all lanes fit together. Few are: a rule soon forgets
+    what came before.
+    """
+    piece, place = segments(np.maximum(-(-np.diff(cuts) // LANE), 1))
+    starts = cuts[piece] + place * LANE
+    ends = np.minimum(starts + LANE, cuts[piece + 1])
+    entry, left, seen = (np.zeros(len(starts), np.int64) for _ in range(3))
+    todo = np.arange(len(starts))
+    while len(todo):
+        state, rules = entry[todo], np.zeros(len(todo), np.int64)
+
+        def step(lanes: np.ndarray, _: int, values: np.ndarray) -> None:
+            state[lanes] = now = automaton.table[state[lanes] * 256 + values]
+            rules[lanes] |= automaton.accepts[now]
+
+        run_lanes(data, starts[todo], ends[todo], step)
+        left[todo], seen[todo] = state, rules
+        before = np.where(place > 0, np.roll(left, 1), 0)
+        todo = np.flatnonzero(before != entry)
+        entry[todo] = before[todo]
+    return np.bitwise_or.reduceat(seen, np.flatnonzero(place == 0))
+
+
 def secret_spans(column: pa.Array) -> tuple[list[list[tuple[int, int, int]]], np.ndarray, np.ndarray]:
     """For each text its secrets as (start byte, kind number, end byte) in
     order, and the texts' bytes and offsets."""
@@ -68,14 +97,7 @@ def secret_spans(column: pa.Array) -> tuple[list[list[tuple[int, int, int]]], np
     cuts = np.unique(np.concatenate([free, offsets]))
     if len(cuts) < 2:
         return found, data, offsets
-    state = np.zeros(len(cuts) - 1, np.int64)
-    seen = np.zeros(len(cuts) - 1, np.int64)
-
-    def step(lanes: np.ndarray, _: int, values: np.ndarray) -> None:
-        state[lanes] = now = automaton.table[state[lanes] * 256 + values]
-        seen[lanes] |= automaton.accepts[now]
-
-    run_lanes(data, cuts[:-1], cuts[1:], step)
+    seen = rules_seen(automaton, data, cuts)
     hits = np.flatnonzero(seen)
     rows = np.searchsorted(offsets, cuts[hits], "right") - 1
     with_key: set[int] = set()
