@@ -19,22 +19,39 @@ from pyspark.sql import functions as F
 
 from areastat.session import shared_folder
 
-#: Label, notice and the key phrase that it can't lack.
+#: Label, notice and the key phrase that it can't lack. The notices are sentences that
+#: stand in the usual file headers and license texts.
 NOTICES = (
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free"),
+    ("agpl", "under the terms of the gnu affero general public license", "affero general public license"),
     ("apache", "licensed under the apache license version 2 0", "apache license"),
-    ("gpl", "licensed under the gnu general public license version 3", "general public license"),
-    ("gpl", "redistribute it and or modify it under the terms of the gnu general public license", "general public license"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
+     "agreed to in writing"),
+    ("boost", "distributed under the boost software license version 1 0", "boost software license"),
+    ("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+     "endorse or promote products"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "binary forms"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "attribution noncommercial 4"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "attribution sharealike"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    ("gpl", "licensed under the gnu general public license version 3", "general public license"),
+    ("gpl", "redistribute it and or modify it under the terms of the gnu general public license", "general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "without fee"),
+    ("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
+    ("mit", "released under the mit license", "mit license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free"),
     ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software",
+     "must not be misrepresented"),
 )
 #: Label and words of the phrases that make a label on their own.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 #: Too common to tell anything about a license.
-STOP_WORDS = {"the", "is", "of", "to", "any", "a", "this", "it", "and", "or", "in", "use", "with", "are", "under"}
+STOP_WORDS = {"a", "an", "and", "any", "are", "as", "be", "for", "from", "in", "into", "is", "it", "its", "may", "must", "name", "names",
+              "not", "of", "on", "or", "that", "the", "this", "to", "under", "use", "used", "with", "you"}
 NEEDED = 0.6
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
