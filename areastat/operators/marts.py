@@ -9,6 +9,9 @@ from areastat.functions import prefer_catalog
 from areastat.schemas import MART_COLUMNS
 
 INDICATOR_AXIS = "cat01"
+# Catalog items are sent to the cells up to this many rows (about 100 bytes each);
+# above it the join shuffles both sides by indicator code.
+MAX_BROADCAST_ITEMS = 500_000
 
 
 def mart_names(specs: DataFrame) -> DataFrame:
@@ -32,13 +35,14 @@ def indicator_marts(staged: DataFrame, items: DataFrame, specs: DataFrame) -> Da
     Staged cells are left-joined to the item catalog on cat01 = item_code
     alone, whatever the item's table: a code listed k times gives k rows, an
     unlisted code one row. The catalog's name and unit win unless NULL ('' is
-    a value). The join runs as one shuffle (or a broadcast of a small item
-    catalog, chosen at run time); skewed codes are split by adaptive skew
-    handling.
+    a value). An item catalog of a checked size is broadcast, so the cells stay
+    where they are. A larger one is joined by a shuffle, whose skewed codes
+    adaptive execution splits.
     """
     # table_specs is configuration: one row per configured table.
     s = staged.join(F.broadcast(mart_names(specs)), "stats_data_id").alias("s")
-    i = items.select("item_code", "item_name", "unit").alias("i")
+    items = items.select("item_code", "item_name", "unit")
+    i = (F.broadcast(items) if items.count() <= MAX_BROADCAST_ITEMS else items).alias("i")
     joined = s.join(i, F.col("s.cat01") == F.col("i.item_code"), "left")
     return _enrich(joined)
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from areastat.operators import marts
+from areastat.plans import observations
 
 
 def _rows(df):
@@ -74,3 +75,9 @@ def test_unit_conflicts_count_joined_cells(staged, items):
 
 def test_orphan_codes(staged, items):
     assert _rows(marts.orphan_codes(staged, items)) == {("t1", "A2", 1): 1, ("t1", None, 1): 1}
+
+
+def test_large_item_catalogs_are_joined_alike(spark, odd, monkeypatch):
+    sent = _rows(observations.indicator_marts_job(spark, odd))
+    monkeypatch.setattr(marts, "MAX_BROADCAST_ITEMS", 0)
+    assert sent and _rows(observations.indicator_marts_job(spark, odd)) == sent
