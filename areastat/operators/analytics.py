@@ -20,10 +20,10 @@ def reported(staged: DataFrame) -> DataFrame:
 
 def latest_values(staged: DataFrame) -> DataFrame:
     """Per series (table, measure, indicator, area): the row of the greatest
-    period with a numeric value. A hash aggregation, no sort of the data."""
-    latest = F.max(F.struct("time", "time_name", "year", "value")).alias("l")
-    return (reported(staged).groupBy(*SERIES_KEY).agg(latest)
-            .select(*SERIES_KEY, "l.time", "l.time_name", "l.year", "l.value"))
+    period with a numeric value. ``staged`` may lack the period's name and year."""
+    columns = [c for c in ("time", "time_name", "year", "value") if c in staged.columns]
+    latest = F.max(F.struct(*columns)).alias("l")
+    return reported(staged).groupBy(*SERIES_KEY).agg(latest).select(*SERIES_KEY, *(f"l.{c}" for c in columns))
 
 
 def period_changes(staged: DataFrame) -> DataFrame:
