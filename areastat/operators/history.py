@@ -19,7 +19,9 @@ def revision_history(cells: DataFrame, specs: DataFrame) -> DataFrame:
     """
     # table_specs is configuration, one row per configured table.
     configured = cells.join(F.broadcast(specs.select("stats_data_id").distinct()), "stats_data_id", "left_semi")
-    landed = (configured.groupBy(*OBSERVATION_KEY, "landed_at").agg(F.max(F.struct("value", "unit")).alias("now")))
+    # Dealt out before the aggregation, which would else sort each scanned split first.
+    dealt = configured.select(*OBSERVATION_KEY, "landed_at", "value", "unit").repartition(*OBSERVATION_KEY)
+    landed = dealt.groupBy(*OBSERVATION_KEY, "landed_at").agg(F.max(F.struct("value", "unit")).alias("now"))
     series = Window.partitionBy(*OBSERVATION_KEY).orderBy("landed_at")
     changed = landed.withColumn("before", F.lag("now").over(series)).where(~F.col("now").eqNullSafe(F.col("before")))
     return changed.select(

@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import json
 import random
+import re
 import statistics
 
 import pytest
@@ -21,6 +22,13 @@ from areastat.plans import observations
 from areastat.sources.landed import Landed
 
 
+def test_history_deals_cells_out_once(spark, tiny):
+    plan = observations.observation_revision_history_job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    by_key = [m.start() for m in re.finditer(r"Exchange hashpartitioning\(stats_data_id#\d+, tab#", plan)]
+    assert len(by_key) == 1
+    assert "Sort" not in plan[by_key[0]:]  # scanned splits aren't sorted whole
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_history_has_no_gaps_and_ends_with_the_merged_cells(spark, data_root, dataset):
     folder = f"{data_root}/{dataset}"
