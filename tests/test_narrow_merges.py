@@ -6,7 +6,7 @@ import re
 from datetime import datetime
 
 from areastat import schemas
-from areastat.operators.merge import merge_all_batches, upsert_recent
+from areastat.operators.merge import apply_landed_batches, merge_all_batches, upsert_recent
 from areastat.plans.observations import loaded_observations
 
 SPECS = "stats_data_id string, table_name string, incremental boolean, merge_keys array<string>"
@@ -41,6 +41,17 @@ def test_only_recent_periods_meet_the_batch(spark):
         ("01000", "2019", "1", "a"), ("01000", "2020", "9", "c"), ("01000", "2021", "8", "c"), ("02000", "2020", "3", "b")]
 
 
+def test_stored_cells_are_dealt_out_once_with_the_landed_ones(spark):
+    specs = spark.createDataFrame([("0000010101", "pref_population", True, ["area"])], SPECS)
+    target = _cells(spark, [("01000", "2019", "1", "a"), ("01000", "2020", "2", "a"), ("02000", "2020", "3", "b")])
+    landed = _cells(spark, [("01000", "2019", "7", "c"), ("01000", "2020", "9", "c")]).selectExpr("* EXCEPT (landed_at)", "landed_at + INTERVAL 1 DAY AS landed_at")
+    merged = apply_landed_batches(landed, specs, target.selectExpr("*", "'pref_population' AS table_name"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(stats_data_id#\d+, tab#", plan)) == 1
+    assert sorted((r["area"], r["time"], r["value"], r["area_metadata"]) for r in merged.collect()) == [
+        ("01000", "2019", "1", "a"), ("01000", "2020", "9", "c"), ("02000", "2020", "3", "b")]
+
+
 def test_values_are_the_same_without_labels(spark, tiny):
     columns = [*schemas.OBSERVATION_KEY, "value", "landed_at"]
     narrow = loaded_observations(spark, tiny, labels=False)
