@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areastat.operators import catalog as cat
 from areastat.operators.marts import indicator_marts
-from areastat.operators.merge import upsert
+from areastat.operators.merge import upsert_recent
 from areastat.operators.staging import stage_observations
 from areastat.plans.catalog import DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS, flattened_catalog, staged_catalog
 from areastat.plans.common import store_for
@@ -16,7 +16,7 @@ from areastat.plans.metadata import current_metadata, refresh_metadata
 from areastat.plans.observations import (
     load_landed_batches, period_marks, response_batch, response_winners, write_observation_tables,
 )
-from areastat.schemas import MART_COLUMNS, OBSERVATION_KEY
+from areastat.schemas import MART_COLUMNS
 from areastat.sources.landed import Landed
 
 CHANGES_TABLE = "mart_changes"
@@ -52,7 +52,8 @@ def mart_release_changes_job(spark: SparkSession, base: str, warehouse: str | No
 
     loaded = load_landed_batches(spark, base, store)
     old = release(loaded, current_metadata(store, landed.meta_items))
-    winners = response_winners(response_batch(spark, landed.data_responses, specs), period_marks(loaded))
+    cursor = period_marks(loaded)
+    winners = response_winners(response_batch(spark, landed.data_responses, specs), cursor)
     metadata = refresh_metadata(store, flattened_catalog(spark, base), landed.meta_responses, landed.meta_items, as_of, days)
-    new = release(write_observation_tables(store, upsert(loaded, winners, OBSERVATION_KEY)), metadata)
+    new = release(write_observation_tables(store, upsert_recent(loaded, winners, cursor)), metadata)
     return store.write(CHANGES_TABLE, row_changes(old, new))
