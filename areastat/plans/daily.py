@@ -24,7 +24,7 @@ from areastat import schemas
 from areastat.functions import date_spine
 from areastat.operators import catalog as cat
 from areastat.operators import marts, quality
-from areastat.operators.merge import upsert
+from areastat.operators.merge import upsert_recent
 from areastat.operators.staging import stage_observations
 from areastat.plans.boundaries import SMALL_AREA_TABLE, small_areas
 from areastat.plans.catalog import CATALOG_TABLE, DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS, staged_catalog
@@ -75,8 +75,9 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
 
     # 4. observations: landed batches, then today's response pages
     target = load_landed_batches(spark, base, store)
-    winners = response_winners(response_batch(spark, landed.data_responses, specs), period_marks(target))
-    observations = write_observation_tables(store, upsert(target, winners, schemas.OBSERVATION_KEY))
+    cursor = period_marks(target)
+    winners = response_winners(response_batch(spark, landed.data_responses, specs), cursor)
+    observations = write_observation_tables(store, upsert_recent(target, winners, cursor))
 
     # 5. published relations
     catalog_rel = materialize(spark, cat.stats_catalog(staged, metadata, sort=False), "stats_catalog",
