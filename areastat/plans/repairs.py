@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat import schemas
-from areastat.operators.merge import merge_all_batches
-from areastat.plans.daily_runs import merge_batches
+from areastat.plans.daily_runs import changed_columns, latest_rows, merge_batches
 from areastat.session import new_run_folder
-from areastat.sinks.periods import PERIOD_ROWS, PeriodStore, period_year, small_frame
+from areastat.sinks.periods import PARTITION, PeriodStore, period_year, small_frame
 from areastat.sources.landed import Landed
 
 PERIOD = ["stats_data_id", "time"]
@@ -17,18 +16,18 @@ REPAIRS = schemas.struct_of(("stats_data_id", schemas.S), ("time", schemas.S), *
     (name, schemas.L) for name in ("cells_before", "cells_after", "inserted", "updated")))
 
 
-def outdated_periods(stored: DataFrame, cells: DataFrame) -> DataFrame:
-    """Periods in which a landed cell is later than the stored one, with what a repair
-    changes: one row per table and period. Only keys, values and landing times are read."""
-    narrow = [*schemas.OBSERVATION_KEY, "landed_at", "value"]
-    rows = cells.select(*narrow, F.lit(False).alias("stored")).unionByName(stored.select(*narrow, F.lit(True).alias("stored")))
-    row = F.struct("landed_at", "value")
-    both = rows.groupBy(*schemas.OBSERVATION_KEY).agg(
-        F.max(F.when(~F.col("stored"), row)).alias("latest"), F.max(F.when(F.col("stored"), row)).alias("held"))
-    return both.groupBy(*PERIOD).agg(
-        F.count("held").alias("cells_before"), F.count(F.lit(1)).alias("cells_after"),
-        F.count_if(F.col("held").isNull()).alias("inserted"), F.count_if(F.col("latest") > F.col("held")).alias("updated"),
-    ).where("inserted + updated > 0")
+def passed_over(store: PeriodStore, cells: DataFrame, specs: DataFrame) -> DataFrame:
+    """Landed cells that the stored tables didn't take in: those below the period mark of
+    their batch, and those of batches that weren't loaded. Only they can be later than
+    the stored ones."""
+    # Configuration, one row per table, and one mark per table and batch.
+    tables = F.broadcast(specs.select("stats_data_id", "table_name", "incremental"))
+    marks = [(table, batch, mark) for (table, batch), (mark, _) in store.batch_marks().items()]
+    named = cells.join(tables, "stats_data_id").withColumn("period_year", period_year())
+    if not marks:
+        return named
+    known = F.broadcast(small_frame(store.spark, marks, ["stats_data_id", "landed_at", "mark"]))
+    return named.join(known, ["stats_data_id", "landed_at"], "left").where("mark IS NULL OR (incremental AND time < mark)")
 
 
 def repair_periods(store: PeriodStore, cells: DataFrame, specs: DataFrame) -> list[tuple]:
@@ -36,20 +35,18 @@ def repair_periods(store: PeriodStore, cells: DataFrame, specs: DataFrame) -> li
     REPAIRS. Files of a table's years without an outdated period aren't touched, and
     nothing is written when all is up to date. Stored cells that ``cells`` lacks stay.
     ``specs`` are tables with merge keys."""
-    ids = F.broadcast(specs.select("stats_data_id"))  # configuration, one row per table
-    cells = cells.join(ids, "stats_data_id", "left_semi")
-    # One row per outdated period, never per cell.
-    repairs = [tuple(r) for r in outdated_periods(store.read().join(ids, "stats_data_id", "left_semi"), cells).collect()]
-    if not repairs:
+    late = passed_over(store, cells, specs)
+    years = {tuple(r) for r in late.select(*PARTITION).distinct().collect()}
+    if not years:
         return []
-    outdated = F.broadcast(small_frame(store.spark, [r[:2] for r in repairs], PERIOD))
-    names = {r["stats_data_id"]: r["table_name"] for r in specs.collect()}
-    years = {(names[table], time[:4]) for table, time, *_ in repairs}
-    stored, columns = store.read(years), PERIOD_ROWS.fieldNames()
-    rows = cells.unionByName(stored.select(cells.columns)).join(outdated, PERIOD, "left_semi")
-    latest = merge_all_batches(rows, specs).withColumn("period_year", period_year())
-    store.replace(stored.join(outdated, PERIOD, "left_anti").unionByName(latest.select(columns)), years)
-    return repairs
+    merged, with_texts = latest_rows(late, store.read(years), True, updated=changed_columns(["landed_at", "value"]))
+    # One row per outdated period, never per cell.
+    outdated = merged.groupBy(*PERIOD, *PARTITION).agg(
+        F.count_if(~F.col("inserted")).alias("cells_before"), F.count(F.lit(1)).alias("cells_after"),
+        F.count_if("inserted").alias("inserted"), F.count_if("updated").alias("updated")).where("inserted + updated > 0").collect()
+    store.replace(merged, {(r["table_name"], r["period_year"]) for r in outdated}, with_texts)
+    merged.unpersist()
+    return [tuple(r[name] for name in REPAIRS.fieldNames()) for r in outdated]
 
 
 def observation_period_repair_job(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from areastat import schemas
 from areastat.operators.merge import apply_landed_batches, merge_all_batches, upsert_recent
+from areastat.plans.daily_runs import changed_columns, latest_rows
 from areastat.plans.observations import loaded_observations
 
 SPECS = "stats_data_id string, table_name string, incremental boolean, merge_keys array<string>"
@@ -57,3 +58,16 @@ def test_values_are_the_same_without_labels(spark, tiny):
     narrow = loaded_observations(spark, tiny, labels=False)
     assert not set(schemas.OBSERVATION_LABELS) & set(narrow.columns)
     assert sorted(map(str, narrow.select(columns).collect())) == sorted(map(str, loaded_observations(spark, tiny).select(columns).collect()))
+
+
+def test_cells_stored_by_period_are_dealt_out_once_without_labels(spark):
+    by_period = lambda rows: _cells(spark, rows).selectExpr("*", "'pref_population' AS table_name", "substring(time, 1, 4) AS period_year")
+    landed, stored = by_period([("01000", "2020", "9", "c"), ("02000", "2021", "1", None)]), by_period([("01000", "2020", "2", "a")])
+    merged, with_texts = latest_rows(landed, stored, True, updated=changed_columns(["value"]))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange (?:hash|range)partitioning\((?:stats_data_id|table_name)", plan)
+    assert len(dealt) == 1 and not re.search(r"Sort \[", plan[plan.index(dealt[0]):].split("InMemoryRelation")[0])
+    assert dict(merged.dtypes)["area_metadata"] == "bigint"
+    assert sorted((r["area"], r["value"], r["area_metadata"], r["inserted"], r["updated"]) for r in with_texts(merged).collect()) == [
+        ("01000", "9", "c", False, True), ("02000", "1", None, True, False)]
+    merged.unpersist()
