@@ -113,10 +113,12 @@ def orphan_codes(loaded: DataFrame, items: DataFrame) -> DataFrame:
 
 def mart_freshness(loaded: DataFrame, specs: DataFrame) -> DataFrame:
     """Per configured mart: loaded cell count, latest landed_at and greatest
-    period code. One partial aggregation per table, so the shuffle carries one
-    row per table and task."""
-    per_table = loaded.groupBy("stats_data_id").agg(
-        F.count(F.lit(1)).alias("cells"), F.max("landed_at").alias("last_landed_at"),
+    period code. Cells are counted per period first: the greatest text of many
+    rows would sort them all."""
+    per_period = loaded.groupBy("stats_data_id", "time").agg(
+        F.count(F.lit(1)).alias("cells"), F.max("landed_at").alias("landed_at"))
+    per_table = per_period.groupBy("stats_data_id").agg(
+        F.sum("cells").alias("cells"), F.max("landed_at").alias("last_landed_at"),
         F.max("time").alias("last_period"))
     out = mart_names(specs).join(per_table, "stats_data_id", "left")
     return out.select("mart", "stats_data_id", F.coalesce("cells", F.lit(0)).alias("cells"),

@@ -6,7 +6,7 @@ import re
 from datetime import datetime
 
 from areastat import schemas
-from areastat.operators.merge import apply_landed_batches, merge_all_batches, upsert_recent
+from areastat.operators.merge import apply_landed_batches, batch_marks, merge_all_batches, upsert_recent
 from areastat.plans.daily_runs import changed_columns, latest_rows
 from areastat.plans.observations import loaded_observations
 
@@ -53,6 +53,16 @@ def test_stored_cells_are_dealt_out_once_with_the_landed_ones(spark):
         ("01000", "2019", "1", "a"), ("01000", "2020", "9", "c"), ("02000", "2020", "3", "b")]
 
 
+def test_period_marks_are_taken_without_sorting_cells(spark):
+    specs = spark.createDataFrame([("0000010101", "pref_population", True, ["area"])], SPECS)
+    cells = _cells(spark, [("01000", "2019", "1", "a"), ("01000", "2020", "2", "a")])
+    later = cells.selectExpr("* EXCEPT (landed_at)", "landed_at + INTERVAL 1 DAY AS landed_at")
+    marks = batch_marks(cells.unionByName(later), specs)
+    before_shuffle = marks._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[-1]
+    assert "Union" in before_shuffle and "Sort" not in before_shuffle
+    assert sorted(r["mark"] for r in marks.collect()) == ["0000000000", "2020"]
+
+
 def test_values_are_the_same_without_labels(spark, tiny):
     columns = [*schemas.OBSERVATION_KEY, "value", "landed_at"]
     narrow = loaded_observations(spark, tiny, labels=False)
