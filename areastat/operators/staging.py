@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions import breadcrumb, extract_year, json_label, safe_number, title_fallback
+from areastat.operators.merge import label_numbers
 
 LAND_HCODE = 8101
 REPRESENTATIVE_KIGO_E = "E1"
@@ -45,22 +46,44 @@ def stage_catalog(flat: DataFrame) -> DataFrame:
     )
 
 
-def stage_observations(loaded: DataFrame) -> DataFrame:
+NAMED_LABELS = ["cat01_metadata", "area_metadata", "time_metadata"]
+
+
+def label_names(stored: DataFrame) -> DataFrame | None:
+    """Each distinct label text of stored cells with its name and year. Many cells share
+    a label, so it is decoded once here. None if the texts are too long to broadcast."""
+    labels = label_numbers(stored, NAMED_LABELS)
+    if labels is None:
+        return None
+    name = json_label("label")
+    return labels.select("label", name.alias("name"), extract_year(name).alias("year"))
+
+
+def stage_observations(loaded: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Decode labels, derive the year and type the value of loaded cells.
 
     Labels are the 'name' member of the axis metadata JSON; the year is the
     first four ASCII digits of the period label; the value is a double when
     the text is a plain decimal number and NULL otherwise. No row is dropped.
+    With ``names`` (see ``label_names``) labels are looked up instead of decoded
+    for each cell.
     """
-    time_name = json_label("time_metadata")
+    decoded = {c: json_label(c) for c in NAMED_LABELS}
+    year = extract_year(decoded["time_metadata"])
+    if names is not None:
+        for c in NAMED_LABELS:
+            known = F.broadcast(names.select(F.col("label").alias(f"{c}_label"), F.struct("name", "year").alias(f"{c}_known")))
+            loaded = loaded.join(known, F.col(c) == F.col(f"{c}_label"), "left")
+            decoded[c] = F.col(f"{c}_known.name")
+        year = F.col("time_metadata_known.year")
     return loaded.select(
         "stats_data_id", "tab", "cat01",
-        json_label("cat01_metadata").alias("item_name"),
+        decoded["cat01_metadata"].alias("item_name"),
         "area",
-        json_label("area_metadata").alias("area_name"),
+        decoded["area_metadata"].alias("area_name"),
         "time",
-        time_name.alias("time_name"),
-        extract_year(time_name).alias("year"),
+        decoded["time_metadata"].alias("time_name"),
+        year.alias("year"),
         "unit",
         safe_number("value").alias("value"),
     )

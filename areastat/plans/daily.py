@@ -24,15 +24,12 @@ from areastat import schemas
 from areastat.functions import date_spine
 from areastat.operators import catalog as cat
 from areastat.operators import marts, quality
-from areastat.operators.merge import upsert_recent
-from areastat.operators.staging import stage_observations
+from areastat.operators.staging import label_names, stage_observations
 from areastat.plans.boundaries import SMALL_AREA_TABLE, small_areas
 from areastat.plans.catalog import CATALOG_TABLE, DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS, staged_catalog
 from areastat.plans.common import store_for
 from areastat.plans.metadata import refresh_metadata
-from areastat.plans.observations import (
-    load_landed_batches, period_marks, response_batch, response_winners, staged_observations, write_observation_tables,
-)
+from areastat.plans.observations import load_batches_and_pages, staged_observations
 from areastat.session import build_session
 from areastat.sinks.publish import (
     DICTIONARY, DOC_SCHEMA, RELATION_DOCS, RelationDoc, dictionary, documentation, mart_doc, materialize, with_titles,
@@ -74,10 +71,7 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     metadata = refresh_metadata(store, flat, landed.meta_responses, landed.meta_items, as_of, days)
 
     # 4. observations: landed batches, then today's response pages
-    target = load_landed_batches(spark, base, store)
-    cursor = period_marks(target)
-    winners = response_winners(response_batch(spark, landed.data_responses, specs), cursor)
-    observations = write_observation_tables(store, upsert_recent(target, winners, cursor))
+    observations = load_batches_and_pages(spark, base, store)
 
     # 5. published relations
     catalog_rel = materialize(spark, cat.stats_catalog(staged, metadata, sort=False), "stats_catalog",
@@ -86,7 +80,7 @@ def run_daily_build(spark: SparkSession, base: str, store: TableStore,
     items = materialize(spark, cat.item_catalog(metadata, staged), "item_catalog",
                         RELATION_DOCS["item_catalog"], store)
     published["item_catalog"] = (items, RELATION_DOCS["item_catalog"])
-    all_marts = marts.indicator_marts(stage_observations(observations), items, specs)
+    all_marts = marts.indicator_marts(stage_observations(observations, label_names(observations)), items, specs)
     all_marts = store.write(MARTS_TABLE, all_marts, partition_by=["mart"])
     for name, doc in mart_docs(specs).items():
         published[name] = (materialize(spark, marts.one_mart(all_marts, name), name, doc), doc)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from areastat import schemas
 from areastat.operators.merge import apply_landed_batches, batch_marks, merge_all_batches, upsert_recent
+from areastat.operators.staging import label_names, stage_observations
 from areastat.plans.daily_runs import changed_columns, latest_rows
 from areastat.plans.observations import loaded_observations
 
@@ -81,3 +82,15 @@ def test_cells_stored_by_period_are_dealt_out_once_without_labels(spark):
     assert sorted((r["area"], r["value"], r["area_metadata"], r["inserted"], r["updated"]) for r in with_texts(merged).collect()) == [
         ("01000", "9", "c", False, True), ("02000", "1", None, True, False)]
     merged.unpersist()
+
+
+def test_labels_looked_up_equal_labels_decoded(spark):
+    labels = ['{"name":"2020年度"}', '{"name":"令和2年"}', '{"name":5}', '{"name":null}', '{"code":"1"}', '{"name', "", None]
+    cells = _cells(spark, [(f"{n:05}", "2020", " 1_000 ", label) for n, label in enumerate(labels)]).selectExpr(
+        "* EXCEPT (time_metadata)", "area_metadata AS time_metadata")
+    staged = stage_observations(cells, label_names(cells))
+    decoded = re.findall(r"get_json_object\((\w+)#", staged._jdf.queryExecution().optimizedPlan().toString())
+    assert set(decoded) == {"label"}  # the distinct labels, not those of each cell
+    rows = sorted(map(tuple, staged.collect()))
+    assert rows == sorted(map(tuple, stage_observations(cells).collect()))
+    assert [r[7:9] for r in rows[:3]] == [("2020年度", 2020), ("令和2年", None), ("5", None)] and rows[0][-1] == 1000.0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areastat import schemas
-from areastat.operators.merge import upsert
+from areastat.operators.merge import upsert, upsert_recent
 from areastat.plans import catalog, daily, observations
 from areastat.sources.catalog import catalog_flatten
 from areastat.sources.landed import Landed, landed_path
@@ -55,6 +55,19 @@ def test_response_load_keeps_stored_rows(spark, tiny, two_days, tmp_path):
     assert _rows(got) == _rows(observations.observation_response_load_job(spark, tiny))
 
 
+def test_batches_and_pages_are_merged_in_one_write(spark, two_days, tmp_path):
+    store, steps = (store_for(spark, f"{tmp_path}/{name}", "load") for name in ("once", "steps"))
+    for loads, folder in enumerate(two_days, 1):
+        landed = Landed(spark, folder)
+        merged = observations.load_batches_and_pages(spark, folder, store)
+        loaded = observations.load_landed_batches(spark, folder, steps)
+        marks = observations.period_marks(loaded)
+        pages = observations.response_winners(observations.response_batch(spark, landed.data_responses, landed.table_specs), marks)
+        expected = observations.write_observation_tables(steps, upsert_recent(loaded, pages, marks))
+        assert _rows(merged) == _rows(expected)
+        assert len(store.snapshots(observations.OBSERVATION_TABLES)) == loads
+
+
 def test_daily_build_takes_in_newly_landed_cells(spark, two_days, tmp_path):
     store = store_for(spark, f"{tmp_path}/warehouse", "daily")
     counts = []
